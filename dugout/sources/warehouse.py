@@ -53,7 +53,15 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
+    def for_session(self, spark: SparkSession) -> "Warehouse":
+        """The same database seen from another session (e.g. a streaming batch's)."""
+        other = Warehouse.__new__(Warehouse)
+        other.spark, other.database, other.location, other.reports = spark, self.database, self.location, self.reports
+        return other
+
     def read(self, table: str) -> DataFrame:
+        """Current contents; the file listing is refreshed, since other sessions may have written."""
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.spark.table(self.name(table))
 
     def tables(self) -> list[str]:
