@@ -73,6 +73,7 @@ def publish(spark: SparkSession, frame: DataFrame, table: str, expect: Expectati
     if strict and not verdict_passes(findings):
         raise ValidationFailed(f"{table} failed validation; not published")
     wh.replace(frame, table, partition_by=partition_by)
+    wh.findings[table] = findings
     return RefreshResult(table, wh.read(table), findings, wh.post_load_check(table))
 
 

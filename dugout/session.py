@@ -72,3 +72,29 @@ def scratch_root(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str = "dugout") -> None:
+    """Make a package importable in Python tasks by shipping it as a zip (like ``--py-files``).
+
+    Needed wherever executors run this package's Python code (``mapInPandas``
+    fetchers); shipped once per application.
+    """
+    import importlib
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    key = (sc.applicationId, package)
+    if key in _SHIPPED:
+        return
+    module = importlib.import_module(package)
+    pkg_dir = os.path.dirname(module.__file__)
+    archive_dir = tempfile.mkdtemp(prefix="pyfiles-")
+    archive = shutil.make_archive(os.path.join(archive_dir, package), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=package)
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -34,6 +34,7 @@ class Warehouse:
         self.database = database
         self.location = location
         self.reports: dict[str, WriteReport] = {}
+        self.findings: dict[str, DataFrame] = {}
         self.ensure()
 
     @classmethod
@@ -56,7 +57,8 @@ class Warehouse:
     def for_session(self, spark: SparkSession) -> "Warehouse":
         """The same database seen from another session (e.g. a streaming batch's)."""
         other = Warehouse.__new__(Warehouse)
-        other.spark, other.database, other.location, other.reports = spark, self.database, self.location, self.reports
+        other.spark, other.database, other.location = spark, self.database, self.location
+        other.reports, other.findings = self.reports, self.findings
         return other
 
     def read(self, table: str) -> DataFrame:
