@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,10 +58,6 @@ class Expectations:
         return None
 
 
-def _nulls_col(name: str) -> str:
-    return f"nulls__{name}"
-
-
 def profile(df: DataFrame, season_col: str | None) -> DataFrame:
     """One row per season (null season included): ``rows`` and missing counts per column.
 
@@ -78,37 +74,33 @@ def profile(df: DataFrame, season_col: str | None) -> DataFrame:
     return out
 
 
-def _unpivot_nulls(prof: DataFrame, columns: list[str], ids: list[str]) -> DataFrame:
-    """Long form of a profile: one row per id values and column."""
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).cast("bigint").alias("position"), F.lit(c).alias("column_name"),
-                 F.col(f"m{i}").alias("nulls"))
-        for i, c in enumerate(columns)
-    ])).alias("p")
-    return prof.select(*ids, pairs).select(*ids, "p.*")
+def collect_profile(df: DataFrame, season_col: str | None) -> list[dict]:
+    """The profile as plain rows: one per season, so bounded by the number of seasons."""
+    return [r.asDict() for r in profile(df, season_col).collect()]
 
 
-def null_profile(df: DataFrame, max_null_pct: float = 50.0, prof: DataFrame | None = None,
-                 top: int = 10) -> DataFrame:
-    """Null percentage of every column; over-limit columns ranked, worst ``top`` numbered."""
-    columns = df.columns
-    prof = prof if prof is not None else profile(df, None)
-    total = prof.agg(F.sum("rows").alias("rows"), *[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(columns))])
-    long = _unpivot_nulls(total, columns, ["rows"])
-    long = long.withColumn("null_pct", F.try_divide(F.lit(100.0) * F.col("nulls"), F.col("rows")))
-    long = long.withColumn("over_limit", F.coalesce(F.col("null_pct") > F.lit(float(max_null_pct)), F.lit(False)))
-    w = Window.partitionBy("over_limit").orderBy(F.desc("null_pct"), F.asc("column_name"))
-    rank = F.row_number().over(w).cast("bigint")
-    long = long.withColumn("rank_over", F.when(F.col("over_limit") & (rank <= top), rank))
-    return long.select("position", "column_name", "null_pct", "over_limit", "rank_over")
-
-
-def season_null_matrix(df: DataFrame, season_col: str, prof: DataFrame | None = None) -> DataFrame:
+def null_profile(df: DataFrame, max_null_pct: float = 50.0, top: int = 10) -> DataFrame:
+    """Null percentage of every column; over-limit columns ranked, the worst ``top`` numbered."""
+    seasons = collect_profile(df, None)
+    total = sum(s["rows"] for s in seasons)
+    stats = []
+    for i, c in enumerate(df.columns):
+        nulls = sum(s[f"m{i}"] for s in seasons)
+        stats.append((i, c, 100.0 * nulls / total if total else None))
+    over = sorted((x for x in stats if x[2] is not None and x[2] > max_null_pct), key=lambda x: (-x[2], x[1]))
+    rank = {x[0]: r + 1 for r, x in enumerate(over[:top])}
+    rows = [(i, c, v, v is not None and v > max_null_pct, rank.get(i)) for i, c, v in stats]
+    return df.sparkSession.createDataFrame(
+        rows, "position bigint, column_name string, null_pct double, over_limit boolean, rank_over bigint")
+
+
+def season_null_matrix(df: DataFrame, season_col: str) -> DataFrame:
     """Per non-null season and column: rows, missing values and their percentage."""
-    prof = prof if prof is not None else profile(df, season_col)
-    long = _unpivot_nulls(prof.where(F.col("season").isNotNull()), df.columns, ["season", "rows"])
-    return long.select("season", "column_name", "rows", "nulls",
-                       F.try_divide(F.lit(100.0) * F.col("nulls"), F.col("rows")).alias("null_pct"))
+    seasons = [s for s in collect_profile(df, season_col) if s["season"] is not None]
+    rows = [(s["season"], c, s["rows"], s[f"m{i}"], 100.0 * s[f"m{i}"] / s["rows"])
+            for s in seasons for i, c in enumerate(df.columns)]
+    return df.sparkSession.createDataFrame(
+        rows, "season bigint, column_name string, rows bigint, nulls bigint, null_pct double")
 
 
 def rows_per_season(prof: DataFrame, min_rows: int = 10) -> DataFrame:
@@ -151,16 +143,57 @@ def required_columns(spark: SparkSession, columns: list[str], required: list[str
     return spark.createDataFrame(rows, "column_name string, present boolean")
 
 
-def _value(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)
+def profile_with_keys(df: DataFrame, season_col: str | None, key: list[str] | None) -> DataFrame:
+    """``profile`` plus ``distinct_keys`` per season when the duplicate key is (id, season).
 
-
-def _finding(check: str, subject, observed, threshold, severity) -> list[Column]:
-    """Projection of one finding: check, subject, observed, threshold, severity."""
-    return [F.lit(check).alias("check"), _value(subject).cast("string").alias("subject"),
-            _value(observed).cast("double").alias("observed"),
-            _value(threshold).cast("double").alias("threshold"),
-            _value(severity).cast("string").alias("severity")]
+    Distinct (id, season) pairs are the sum over seasons of distinct ids, so
+    the duplicate check rides on the same single pass.
+    """
+    types = [(f.name, f.dataType) for f in df.schema.fields]
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count_if(is_missing(n, t)).alias(f"m{i}") for i, (n, t) in enumerate(types)]
+    if key and season_col and season_col in key:
+        ids = [k for k in key if k != season_col]
+        aggs.append(F.count_distinct(F.struct(*[F.col(f"`{k}`") for k in ids])).alias("distinct_keys"))
+    if season_col is None:
+        return df.agg(*aggs).withColumn("season", F.lit(None).cast("bigint"))
+    return df.groupBy(F.col(f"`{season_col}`").cast("bigint").alias("season")).agg(*aggs)
+
+
+def evaluate(table_name: str, columns: list[str], seasons: list[dict], expect: Expectations,
+             distinct_keys: int | None) -> list[tuple]:
+    """Findings from a collected profile (one dict per season; plain Python, no data rows)."""
+    out: list[tuple] = []
+    total = sum(s["rows"] for s in seasons)
+    out.append((table_name, "shape", None, float(total), None, FAIL if total == 0 else INFO))
+    if total > 0:
+        present = {s["season"]: s["rows"] for s in seasons if s["season"] is not None}
+        if expect.season_column(columns) and expect.expected_seasons:
+            start, end = expect.expected_seasons
+            for y in range(start, end + 1):
+                if y not in present:
+                    out.append((table_name, "missing_season", str(y), 0.0, None, FAIL))
+            for y in sorted(present):
+                if not start <= y <= end:
+                    out.append((table_name, "extra_season", str(y), float(present[y]), None, INFO))
+            for y in sorted(present):
+                if present[y] < expect.min_rows_per_season:
+                    out.append((table_name, "low_season", str(y), float(present[y]),
+                                float(expect.min_rows_per_season), FAIL))
+        for c in expect.required_columns:
+            if c not in set(columns):
+                out.append((table_name, "missing_column", c, 0.0, None, FAIL))
+        nulls = [(100.0 * sum(s[f"m{i}"] for s in seasons) / total, c) for i, c in enumerate(columns)]
+        over = sorted((x for x in nulls if x[0] > expect.max_null_pct), key=lambda x: (-x[0], x[1]))
+        for pct_value, c in over[:10]:
+            out.append((table_name, "high_null", c, pct_value, float(expect.max_null_pct), INFO))
+        if distinct_keys is not None:
+            out.append((table_name, "duplicates", None, float(total - distinct_keys), None, INFO))
+        changed = sum(1 for a, b in zip(columns, sanitize_names(columns)) if a != b)
+        out.append((table_name, "renames", None, float(changed), None, INFO))
+    fails = sum(1 for r in out if r[5] == FAIL)
+    out.append((table_name, "verdict", None, 1.0 if fails == 0 else 0.0, None, INFO))
+    return out
 
 
 def validation_findings(df: DataFrame, table_name: str, expect: Expectations) -> DataFrame:
@@ -171,48 +204,23 @@ def validation_findings(df: DataFrame, table_name: str, expect: Expectations) ->
     rates (worst ten, never failing), duplicate keys (never failing) and the
     number of columns sanitizing renames. The verdict row observes 1 when
     no finding fails, else 0.
+
+    One distributed pass computes the per-season profile; only that
+    aggregate (a row per season) reaches the driver, where the rules are
+    applied.
     """
     spark = df.sparkSession
     columns = df.columns
     season_col = expect.season_column(columns)
-    prof = profile(df, season_col).cache()
-    total_rows = prof.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    parts: list[DataFrame] = []
-    shape = prof.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).select(
-        *_finding("shape", None, F.col("rows"), None,
-                  F.when(F.col("rows") == 0, F.lit(FAIL)).otherwise(F.lit(INFO))))
-    parts.append(shape)
-    if total_rows > 0:
-        if season_col and expect.expected_seasons:
-            start, end = expect.expected_seasons
-            cov = season_coverage(spark, prof, start, end)
-            parts.append(cov.where(F.col("status") == "missing").select(*_finding(
-                "missing_season", F.col("season"), 0, None, FAIL)))
-            parts.append(cov.where(F.col("status") == "extra").join(prof, "season").select(*_finding(
-                "extra_season", F.col("season"), F.col("rows"), None, INFO)))
-            low = rows_per_season(prof, expect.min_rows_per_season).where(F.col("low"))
-            parts.append(low.select(*_finding(
-                "low_season", F.col("season"), F.col("rows"), float(expect.min_rows_per_season), FAIL)))
-        missing_cols = [c for c in expect.required_columns if c not in set(columns)]
-        if missing_cols:
-            parts.append(spark.createDataFrame([(c,) for c in missing_cols], "c string").select(
-                *_finding("missing_column", F.col("c"), F.lit(0), None, FAIL)))
-        nulls = null_profile(df, expect.max_null_pct, prof).where(F.col("rank_over").isNotNull())
-        parts.append(nulls.select(*_finding(
-            "high_null", F.col("column_name"), F.col("null_pct"), float(expect.max_null_pct), INFO)))
-        key = expect.key(columns)
-        if key:
-            parts.append(duplicate_keys(df, key).select(*_finding(
-                "duplicates", None, F.col("duplicates"), None, INFO)))
-        changed = sum(1 for a, b in zip(columns, sanitize_names(columns)) if a != b)
-        parts.append(spark.range(1).select(*_finding("renames", None, F.lit(changed), None, INFO)))
-    body = parts[0]
-    for p in parts[1:]:
-        body = body.unionByName(p)
-    verdict = body.agg(F.count_if(F.col("severity") == FAIL).alias("fails")).select(
-        *_finding("verdict", None, F.when(F.col("fails") == 0, F.lit(1)).otherwise(F.lit(0)), None, INFO))
-    out = body.unionByName(verdict)
-    return out.select(F.lit(table_name).alias("table_name"), *[c.name for c in FINDINGS_SCHEMA.fields[1:]])
+    key = expect.key(columns)
+    seasons = [r.asDict() for r in profile_with_keys(df, season_col, key).collect()]
+    distinct = None
+    if key:
+        if season_col and season_col in key:
+            distinct = sum(s["distinct_keys"] for s in seasons)
+        else:
+            distinct = duplicate_keys(df, key).first()["distinct_keys"]
+    return spark.createDataFrame(evaluate(table_name, columns, seasons, expect, distinct), FINDINGS_SCHEMA)
 
 
 def verdict_passes(findings: DataFrame) -> bool:
