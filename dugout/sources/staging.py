@@ -2,8 +2,10 @@
 
 A staged file is what a refresh leaves between fetching and publishing.
 Reading it back never infers types: every field is read as text, the null
-tokens (``NA`` and the empty field) become null, and each column is cast to
-the type the table declares. Files whose headers differ are never read
+tokens become null, and each column is cast to the type the table declares.
+An empty field (nothing between the commas) is null; a quoted empty field
+(``""``, which is how the writer stores an empty string) stays an empty
+string, so text values survive the round trip unchanged. Files whose headers differ are never read
 together, because Spark's CSV reader aligns columns by position.
 """
 
@@ -13,8 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Field texts that stand for "no value" in staged files.
-NULL_TOKENS = ["NA", ""]
+# Field text that stands for "no value" in staged files, besides the empty field.
+NULL_TOKENS = ["NA"]
+
+# Read-side marker for an unquoted empty field. The CSV reader hands it back for
+# empty fields only (quoted empty fields come back as ""), and Spark turns a field
+# equal to the null marker into null.
+_EMPTY_FIELD = "\u0001"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -33,7 +40,7 @@ def stage_csv(df: DataFrame, path: str) -> None:
 def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a staged file as text, null the NA tokens, then cast to the declared schema."""
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.options(**_CSV_OPTIONS).schema(as_text).csv(path)
+    raw = spark.read.options(**_CSV_OPTIONS).option("nullValue", _EMPTY_FIELD).schema(as_text).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")

@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout.sources.staging import read_staged_csv, stage_csv
 from dugout.sources.warehouse import Warehouse
@@ -65,4 +66,16 @@ def test_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame(rows, "id long, note string, tag string, rate double")
     stage_csv(df, str(tmp_path / "board.csv"))
     back = sorted(tuple(r) for r in read_staged_csv(spark, str(tmp_path / "board.csv"), df.schema).collect())
-    assert back == [(1, 'He said "hi", then left', " padded ", 0.1), (2, None, None, None), (3, None, "x", 1e-9)]
+    # "NA" is a null token; an empty string is written quoted and comes back as itself.
+    assert back == [(1, 'He said "hi", then left', " padded ", 0.1), (2, None, "", None), (3, None, "x", 1e-9)]
+
+
+def test_staged_empty_field_is_null(spark, tmp_path):
+    # A hand-written staged file: unquoted empty fields and NA are null, "" is an empty string.
+    folder = tmp_path / "hand.csv"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text('id,note,rate\n1,,\n2,"",NA\n3,NA,2.5\n4,"a ""b""",x\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType()),
+                           T.StructField("rate", T.DoubleType())])
+    back = sorted(tuple(r) for r in read_staged_csv(spark, str(folder), schema).collect())
+    assert back == [(1, None, None), (2, "", None), (3, None, 2.5), (4, 'a "b"', None)]
