@@ -12,7 +12,6 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,8 +120,13 @@ def win_probability_model(spark: SparkSession, base_dir: str, holdout_mod: int =
     feats = feats.withColumn("label", F.col("home_win").cast("double"))
     vec = VectorAssembler(inputCols=STATE_FEATURES, outputCol="features")
     train = vec.transform(feats.where(F.col("game_pk") % holdout_mod != 0))
-    test = vec.transform(feats.where(F.col("game_pk") % holdout_mod == 0))
     model = LogisticRegression(maxIter=100, regParam=1e-3, elasticNetParam=0.0).fit(train)
-    scored = model.transform(test)
-    return scored.select("game_pk", "at_bat_number", "home_win",
-                         vector_to_array("probability")[1].alias("p_home_win"))
+    # Score with column expressions from the fitted weights (one per feature): the
+    # held-out states never leave the JVM's generated code and the model object is
+    # not shipped to tasks.
+    weights = model.coefficients.toArray().tolist()
+    margin = F.lit(float(model.intercept))
+    for name, w in zip(STATE_FEATURES, weights):
+        margin = margin + F.col(name) * F.lit(float(w))
+    return feats.where(F.col("game_pk") % holdout_mod == 0).select(
+        "game_pk", "at_bat_number", "home_win", (1.0 / (1.0 + F.exp(-margin))).alias("p_home_win"))
