@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.plans.pitch_reports import cleaned_pitches, plate_appearance_states
-from dugout.session import ensure_checkpoint_dir
+from dugout.session import materialize, remove_materialized
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +45,12 @@ def fit_ratings(pairs: DataFrame, penalty: float = 25.0, tol: float = 1e-10, max
     b = (S_b + C p) / (n_b + penalty) and p = (C' b - S_p) / (n_p + penalty).
     The objective is strictly convex, so the iteration converges to the
     unique minimizer; it stops once no rating moves more than ``tol``.
-    Rating vectors are checkpointed every iteration, cutting lineage.
+    Each rating vector is written once as Parquet under the checkpoint
+    folder and read back (``materialize``): lineage stays one iteration
+    deep, every vector is computed once, and its exact file size lets Spark
+    decide by size whether to broadcast it into the matchup join. Vectors of
+    earlier iterations are deleted once the next one is compared with them.
     """
-    spark = pairs.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = pairs.persist()
     bat = pairs.groupBy("game_year", F.col("batter").alias("player_id")).agg(
         F.sum("c").alias("n"), F.sum("s").alias("S")).persist()
@@ -56,18 +58,22 @@ def fit_ratings(pairs: DataFrame, penalty: float = 25.0, tol: float = 1e-10, max
         F.sum("c").alias("n"), F.sum("s").alias("S")).persist()
     p = pit.select("game_year", "player_id", F.lit(0.0).alias("r"))
     b = bat.select("game_year", "player_id", F.lit(0.0).alias("r"))
+    written: list[DataFrame] = []
     for it in range(max_iter):
         cp = pairs.join(p.withColumnRenamed("player_id", "pitcher"), ["game_year", "pitcher"]).groupBy(
             "game_year", F.col("batter").alias("player_id")).agg(F.sum(F.col("c") * F.col("r")).alias("x"))
-        b_new = bat.join(cp, ["game_year", "player_id"], "left").select(
+        b_new = materialize(bat.join(cp, ["game_year", "player_id"], "left").select(
             "game_year", "player_id",
-            ((F.col("S") + F.coalesce("x", F.lit(0.0))) / (F.col("n") + penalty)).alias("r")).checkpoint()
+            ((F.col("S") + F.coalesce("x", F.lit(0.0))) / (F.col("n") + penalty)).alias("r")), "ratings-b")
         cb = pairs.join(b_new.withColumnRenamed("player_id", "batter"), ["game_year", "batter"]).groupBy(
             "game_year", F.col("pitcher").alias("player_id")).agg(F.sum(F.col("c") * F.col("r")).alias("x"))
-        p_new = pit.join(cb, ["game_year", "player_id"], "left").select(
+        p_new = materialize(pit.join(cb, ["game_year", "player_id"], "left").select(
             "game_year", "player_id",
-            ((F.coalesce("x", F.lit(0.0)) - F.col("S")) / (F.col("n") + penalty)).alias("r")).checkpoint()
+            ((F.coalesce("x", F.lit(0.0)) - F.col("S")) / (F.col("n") + penalty)).alias("r")), "ratings-p")
         moved = _max_change(b, b_new).unionByName(_max_change(p, p_new)).agg(F.max("d")).first()[0] or 0.0
+        for old in written:
+            remove_materialized(old)
+        written = [b_new, p_new]
         b, p = b_new, p_new
         log.info("ratings iteration %d: largest change %.3g", it, moved)
         if moved < tol:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: adaptive execution (coalescing, skew joins),
 # UTC wall clock for landed timestamps, no web UI.
@@ -98,3 +100,30 @@ def ship_package(spark: SparkSession, package: str = "dugout") -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir=package)
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()`` but computes the plan only once (an
+    eager checkpoint runs it twice unless it was persisted first), and the
+    read-back carries exact file sizes, so Spark's size-checked broadcast
+    decisions see the real size. The folder is ``<checkpoint dir>/<name>-<id>``.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_materialized(df: DataFrame) -> None:
+    """Delete the folder behind a frame returned by ``materialize`` (and only such a folder)."""
+    spark = df.sparkSession
+    root = urlparse(ensure_checkpoint_dir(spark)).path.rstrip("/") + "/"
+    for path in df.inputFiles()[:1]:
+        folder = path.rsplit("/", 1)[0]
+        if not urlparse(folder).path.startswith(root):
+            raise ValueError(f"not a materialized frame: {folder}")
+        jvm = spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
