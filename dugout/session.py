@@ -47,8 +47,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str | None = None)
     """Return the checkpoint directory, setting one only when none is configured.
 
     On a cluster the shared folder named by ``spark.checkpoint.dir`` is used
-    as is. Only a session without that setting (a local run or a test) gets
-    a fresh private folder.
+    as is. Only a local-mode session without that setting (a local run or a
+    test) gets a fresh private folder under ``fallback_root`` or the system
+    temporary folder; a cluster session without it is an error, because
+    executors cannot share a folder local to one machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +60,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str | None = None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local") and fallback_root is None:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     root = fallback_root or tempfile.gettempdir()
     path = tempfile.mkdtemp(prefix="dugout-ckpt-", dir=root)
     sc.setCheckpointDir(path)
