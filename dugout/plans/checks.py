@@ -7,6 +7,7 @@ aggregated profile (see ``operators.quality``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,9 +181,20 @@ VALIDATION_EXPECTATIONS = {
 
 
 def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Findings and verdict per validated table, as each refresh produces before publishing."""
-    parts = [quality.validation_findings(refresh_frame(spark, base_dir, t), t, e)
-             for t, e in VALIDATION_EXPECTATIONS.items()]
+    """Findings and verdict per validated table, as each refresh produces before publishing.
+
+    Each table's validation is its own Spark job over a different table;
+    they are submitted from separate threads so the scheduler runs them side
+    by side instead of leaving the cluster idle between small jobs.
+    """
+    items = list(VALIDATION_EXPECTATIONS.items())
+
+    def validate(item):
+        table, expect = item
+        return quality.validation_findings(refresh_frame(spark, base_dir, table), table, expect)
+
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        parts = list(pool.map(validate, items))
     return _union(parts)
 
 
