@@ -23,6 +23,17 @@ from dugout.plans import refresh
 from dugout.sources import tables as tb
 
 
+def _per_table(fn, items: list) -> list:
+    """``fn`` over ``items`` from separate threads, results in order.
+
+    Each call runs its own small Spark job over a different table and brings
+    back a season-sized aggregate; submitted side by side, the scheduler
+    overlaps them instead of leaving the cluster idle between them.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -116,11 +127,10 @@ NULL_PROFILE_TABLES = [tb.SEASON_BATTING, tb.SEASON_PITCHING, tb.PITCH_EVENTS, t
 
 def null_profile(spark: SparkSession, base_dir: str, max_null_pct: float = 50.0) -> DataFrame:
     """Null (or NaN) percentage of every column, with the worst over-limit columns ranked."""
-    parts = []
-    for table in NULL_PROFILE_TABLES:
-        df = tb.read_table(spark, base_dir, table)
-        parts.append(_tagged(table, quality.null_profile(df, max_null_pct)))
-    return _union(parts).select("table_name", "column_name", "null_pct", "over_limit", "rank_over")
+    def profile(table):
+        return _tagged(table, quality.null_profile(tb.read_table(spark, base_dir, table), max_null_pct))
+
+    return _union(_per_table(profile, NULL_PROFILE_TABLES)).select("table_name", "column_name", "null_pct", "over_limit", "rank_over")
 
 
 # Player-season key per table, after the job's renames.
@@ -146,11 +156,11 @@ NULL_MATRIX_TABLES = [tb.SEASON_BATTING, tb.SEASON_PITCHING, tb.PITCH_EVENTS]
 
 def season_null_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null percentage of every column within every season, per table."""
-    parts = []
-    for table in NULL_MATRIX_TABLES:
+    def matrix(table):
         df = tb.read_table(spark, base_dir, table)
-        parts.append(_tagged(table, quality.season_null_matrix(df, season_column(df, table))))
-    return _union(parts)
+        return _tagged(table, quality.season_null_matrix(df, season_column(df, table)))
+
+    return _union(_per_table(matrix, NULL_MATRIX_TABLES))
 
 
 SPAN_TABLES = [
@@ -181,21 +191,12 @@ VALIDATION_EXPECTATIONS = {
 
 
 def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Findings and verdict per validated table, as each refresh produces before publishing.
-
-    Each table's validation is its own Spark job over a different table;
-    they are submitted from separate threads so the scheduler runs them side
-    by side instead of leaving the cluster idle between small jobs.
-    """
-    items = list(VALIDATION_EXPECTATIONS.items())
-
+    """Findings and verdict per validated table, as each refresh produces before publishing."""
     def validate(item):
         table, expect = item
         return quality.validation_findings(refresh_frame(spark, base_dir, table), table, expect)
 
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        parts = list(pool.map(validate, items))
-    return _union(parts)
+    return _union(_per_table(validate, list(VALIDATION_EXPECTATIONS.items())))
 
 
 # --------------------------------------------------------------------------
