@@ -37,57 +37,74 @@ def matchups(pitches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("c"), F.sum(F.col("y") - F.col("m")).alias("s"))
 
 
-def fit_ratings(pairs: DataFrame, penalty: float = 25.0, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
-    """Ridge ratings b (batters) and p (pitchers) per season, by block coordinate descent.
+def fit_ratings(pairs: DataFrame, penalty: float = 25.0, tol: float = 1e-10, max_iter: int = 200,
+                plain_steps: int = 4) -> DataFrame:
+    """Ridge ratings b (batters) and p (pitchers) per season, by block over-relaxation.
 
     Minimizes sum (y - m - b + p)^2 + penalty * (sum b^2 + sum p^2). Each
-    half-step solves one block exactly given the other:
-    b = (S_b + C p) / (n_b + penalty) and p = (C' b - S_p) / (n_p + penalty).
-    The objective is strictly convex, so the iteration converges to the
-    unique minimizer; it stops once no rating moves more than ``tol``.
-    Each rating vector is written once as Parquet under the checkpoint
-    folder and read back (``materialize``): lineage stays one iteration
-    deep, every vector is computed once, and its exact file size lets Spark
-    decide by size whether to broadcast it into the matchup join. Vectors of
-    earlier iterations are deleted once the next one is compared with them.
+    half-step solves one block exactly given the other,
+    b* = (S_b + C p) / (n_b + penalty) and p* = (C' b - S_p) / (n_p + penalty),
+    and moves the block to b + w (b* - b). The first ``plain_steps``
+    iterations use w = 1 (block Gauss-Seidel); the ratio r of their last two
+    largest changes estimates the squared Jacobi rate, and the rest use
+    w = 2 / (1 + sqrt(1 - r)), the optimal factor for a two-block system,
+    which lowers the rate per iteration from r to about w - 1. The
+    objective is strictly convex and 0 < w < 2, so the iteration converges to
+    the unique minimizer; it stops once no rating moves more than ``tol``.
+
+    Each rating vector carries its player's totals (n, S) and its last move
+    (d), and is written once as Parquet under the checkpoint folder and read
+    back (``materialize``): lineage stays one iteration deep, every vector
+    is computed once, the largest move is read from the small vectors alone,
+    and their exact file size lets Spark decide by size whether to broadcast
+    them into the matchup join. Vectors of earlier iterations are deleted as
+    soon as the next ones are written.
     """
-    pairs = pairs.persist()
-    bat = pairs.groupBy("game_year", F.col("batter").alias("player_id")).agg(
-        F.sum("c").alias("n"), F.sum("s").alias("S")).persist()
-    pit = pairs.groupBy("game_year", F.col("pitcher").alias("player_id")).agg(
-        F.sum("c").alias("n"), F.sum("s").alias("S")).persist()
-    p = pit.select("game_year", "player_id", F.lit(0.0).alias("r"))
-    b = bat.select("game_year", "player_id", F.lit(0.0).alias("r"))
+    pairs = pairs.select("game_year", "batter", "pitcher", "c", "s").persist()
+    b = pairs.groupBy("game_year", F.col("batter").alias("player_id")).agg(
+        F.sum("c").alias("n"), F.sum("s").alias("S"), F.lit(0.0).alias("r"))
+    p = pairs.groupBy("game_year", F.col("pitcher").alias("player_id")).agg(
+        F.sum("c").alias("n"), F.sum("s").alias("S"), F.lit(0.0).alias("r"))
     written: list[DataFrame] = []
+    moves: list[float] = []
+    w = 1.0
     for it in range(max_iter):
-        cp = pairs.join(p.withColumnRenamed("player_id", "pitcher"), ["game_year", "pitcher"]).groupBy(
-            "game_year", F.col("batter").alias("player_id")).agg(F.sum(F.col("c") * F.col("r")).alias("x"))
-        b_new = materialize(bat.join(cp, ["game_year", "player_id"], "left").select(
-            "game_year", "player_id",
-            ((F.col("S") + F.coalesce("x", F.lit(0.0))) / (F.col("n") + penalty)).alias("r")), "ratings-b")
-        cb = pairs.join(b_new.withColumnRenamed("player_id", "batter"), ["game_year", "batter"]).groupBy(
-            "game_year", F.col("pitcher").alias("player_id")).agg(F.sum(F.col("c") * F.col("r")).alias("x"))
-        p_new = materialize(pit.join(cb, ["game_year", "player_id"], "left").select(
-            "game_year", "player_id",
-            ((F.coalesce("x", F.lit(0.0)) - F.col("S")) / (F.col("n") + penalty)).alias("r")), "ratings-p")
-        moved = _max_change(b, b_new).unionByName(_max_change(p, p_new)).agg(F.max("d")).first()[0] or 0.0
+        if it == plain_steps and len(moves) >= 2 and moves[-2] > 0:
+            r = min(moves[-1] / moves[-2], 0.99)
+            w = 2.0 / (1.0 + (1.0 - r) ** 0.5)
+        b = materialize(_relax(b, _opponent_sums(pairs, p, "pitcher", "batter"), penalty, w, 1.0), "ratings-b")
+        p = materialize(_relax(p, _opponent_sums(pairs, b, "batter", "pitcher"), penalty, w, -1.0), "ratings-p")
         for old in written:
             remove_materialized(old)
-        written = [b_new, p_new]
-        b, p = b_new, p_new
-        log.info("ratings iteration %d: largest change %.3g", it, moved)
+        written = [b, p]
+        moved = b.select("d").unionByName(p.select("d")).agg(F.max("d")).first()[0] or 0.0
+        moves.append(moved)
+        log.info("ratings iteration %d (w=%.3f): largest change %.3g", it, w, moved)
         if moved < tol:
             break
-    out = b.join(bat, ["game_year", "player_id"]).select(
-        "game_year", F.lit("batter").alias("role"), "player_id", F.col("n").alias("pa"), F.col("r").alias("rating"))
-    out = out.unionByName(p.join(pit, ["game_year", "player_id"]).select(
-        "game_year", F.lit("pitcher").alias("role"), "player_id", F.col("n").alias("pa"), F.col("r").alias("rating")))
-    return out
+    return b.select("game_year", F.lit("batter").alias("role"), "player_id", F.col("n").alias("pa"),
+                    F.col("r").alias("rating")).unionByName(
+        p.select("game_year", F.lit("pitcher").alias("role"), "player_id", F.col("n").alias("pa"),
+                 F.col("r").alias("rating")))
 
 
-def _max_change(old: DataFrame, new: DataFrame) -> DataFrame:
-    j = new.alias("n").join(old.alias("o"), ["game_year", "player_id"], "left")
-    return j.agg(F.max(F.abs(F.col("n.r") - F.coalesce(F.col("o.r"), F.lit(0.0)))).alias("d"))
+def _opponent_sums(pairs: DataFrame, other: DataFrame, other_role: str, role: str) -> DataFrame:
+    """Per season and player of ``role``: plate appearances times the opponent's rating, summed."""
+    ratings = other.select("game_year", F.col("player_id").alias(other_role), "r")
+    return pairs.join(ratings, ["game_year", other_role]).groupBy(
+        "game_year", F.col(role).alias("player_id")).agg(F.sum(F.col("c") * F.col("r")).alias("x"))
+
+
+def _relax(vec: DataFrame, sums: DataFrame, penalty: float, w: float, sign: float) -> DataFrame:
+    """Move one block toward its exact solution given the other block, by factor ``w``.
+
+    ``sign`` is +1 for batters (b* = (S + x) / (n + penalty)) and -1 for
+    pitchers (p* = (x - S) / (n + penalty)).
+    """
+    exact = (F.coalesce(F.col("x"), F.lit(0.0)) + F.lit(sign) * F.col("S")) / (F.col("n") + penalty)
+    step = F.lit(w) * (exact - F.col("r"))
+    return vec.join(sums, ["game_year", "player_id"], "left").select(
+        "game_year", "player_id", "n", "S", (F.col("r") + step).alias("r"), F.abs(step).alias("d"))
 
 
 def opponent_adjusted_ratings(spark: SparkSession, base_dir: str, penalty: float = 25.0) -> DataFrame:
