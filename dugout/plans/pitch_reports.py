@@ -10,6 +10,8 @@ is reduced on each task before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -661,20 +663,30 @@ FROM l GROUP BY game_year
 def pitch_revision_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pitch keys landed more than once, and whether a re-fetch changed any value.
 
-    Rows of a key are all equal exactly when the smallest and largest row
-    (compared as structs, where null equals null and NaN equals NaN) agree.
+    Copies and landings are counted on the key and landing columns alone, a
+    narrow hash aggregation. Only rows of keys landed more than once are then
+    compared in full: their rows are all equal exactly when the smallest and
+    largest row (compared as structs, where null equals null and NaN equals
+    NaN) agree. The wide comparison sorts only the repeated keys' rows, not
+    the whole table, and the semi join to those keys is broadcast when Spark
+    measures them to be small.
     """
     p = landed_pitches(spark, base_dir)
     others = [c for c in p.columns if c not in set(PITCH_KEY) | {"landing_seq", "fetched_at"}]
-    row = F.struct(*[F.col(f"`{c}`") for c in others])
-    agg = p.groupBy(*PITCH_KEY).agg(
+    repeated = p.groupBy(*PITCH_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("landing_seq").alias("landings"),
         F.min("landing_seq").alias("first_landing"),
         F.max("landing_seq").alias("last_landing"),
-        (~F.min(row).eqNullSafe(F.max(row))).alias("changed"),
-    )
-    return agg.where(F.col("copies") > 1)
+    ).where(F.col("copies") > 1)
+    row = F.struct(*[F.col(f"`{c}`") for c in others])
+    # Keys may hold nulls (a null key is one group), so both joins compare null-safely.
+    keys = repeated.select(*[F.col(k).alias(f"k_{k}") for k in PITCH_KEY])
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"k_{k}")) for k in PITCH_KEY])
+    changed = p.join(keys, same_key, "left_semi").groupBy(*[F.col(k).alias(f"k_{k}") for k in PITCH_KEY]).agg(
+        (~F.min(row).eqNullSafe(F.max(row))).alias("changed"))
+    return repeated.join(changed, same_key).select(
+        *PITCH_KEY, "copies", "landings", "first_landing", "last_landing", "changed")
 
 
 def orphan_player_ids(spark: SparkSession, base_dir: str) -> DataFrame:
