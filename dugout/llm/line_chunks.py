@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.session import materialize
+
 KEY = ["doc_id", "_text_hash"]
 
 
@@ -51,15 +53,23 @@ def chunk_texts(text: Column) -> Column:
 
 def repeated_chunks(docs: DataFrame, least_chars: int = 100) -> DataFrame:
     """Chunks that repeat an earlier one, byte for byte: the document's key and ``places`` of such chunks."""
-    several = docs.where(F.contains("text", F.lit("\n")))
-    chunks = several.select(*KEY, F.posexplode(chunk_texts(F.col("text"))).alias("place", "chunk")) \
-        .where(F.contains("chunk", F.lit("\n")) & (F.length("chunk") >= least_chars)) \
-        .withColumn("hash", F.xxhash64("chunk"))
     at = F.struct("doc_id", "_text_hash", "place")
+    chunks = docs.where(F.contains("text", F.lit("\n"))) \
+        .select(*KEY, F.posexplode(chunk_texts(F.col("text"))).alias("place", "chunk")) \
+        .where(F.contains("chunk", F.lit("\n")) & (F.length("chunk") >= least_chars)) \
+        .select(*KEY, "place", F.xxhash64("chunk").alias("hash"))
     firsts = chunks.groupBy("hash").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
-    seen = chunks.join(firsts.select("hash", "first"), "hash")
-    kept = seen.where(at.eqNullSafe(F.col("first"))).select("hash", F.col("chunk").alias("kept")).dropDuplicates(["hash"])
-    equal = seen.where(~at.eqNullSafe(F.col("first"))).join(kept, "hash").where("chunk = kept")
+    seen = chunks.join(firsts, "hash").withColumn("is_first", at.eqNullSafe(F.col("first"))) \
+        .groupBy(*KEY).agg(F.collect_set(F.struct("place", "hash", "is_first")).alias("seen")) \
+        .select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash"), "seen")
+    # Only texts of chunks with a repeated hash move on from here.
+    texts = materialize(
+        docs.join(seen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
+        .select(*KEY, F.explode(_let(chunk_texts(F.col("text")), lambda all_chunks: F.transform(
+            "seen", lambda c: F.struct(c.place, c.hash, c.is_first, F.get(all_chunks, c.place).alias("chunk"))))).alias("c"))
+        .select(*KEY, "c.*"), "repeated-chunks")
+    kept = texts.where("is_first").select("hash", F.col("chunk").alias("kept")).dropDuplicates(["hash"])
+    equal = texts.where("not is_first").join(kept, "hash").where("chunk = kept")
     return equal.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
 
 
