@@ -102,7 +102,7 @@ def seat_words(n: np.ndarray, s: Seating, ways: np.ndarray, seed: int) -> tuple[
     return tables, parent, chance
 
 
-def _counts(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _counts(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         for i in range(0, batch.num_rows, rows):
             part = batch.slice(i, rows)
