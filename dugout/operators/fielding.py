@@ -12,7 +12,6 @@ from dugout.functions.teams import MULTI_TEAM, team_abbrev
 # the first name present is used.
 OAA_ALIASES = ["outs_above_average", "oaa", "OAA"]
 TEAM_ALIASES = ["display_team_name", "team", "team_name"]
-SEASON_ALIASES = ["season", "game_year"]
 
 
 def first_present(columns: list[str], candidates: list[str]) -> str | None:

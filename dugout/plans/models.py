@@ -27,14 +27,16 @@ ON_BASE_EVENTS = ["single", "double", "triple", "home_run", "walk", "intent_walk
 def matchups(pitches: DataFrame) -> DataFrame:
     """Per season, batter and pitcher: plate appearances and summed centered outcome.
 
-    Outcomes are centered on the season mean. Collapsing plate appearances
-    to matchups first makes every later iteration work on far fewer rows.
+    Outcomes are centered on the season mean. Pitches are read once and summed
+    to matchups, so the means and every later iteration work on far fewer rows.
     """
     pa = pitches.where(F.col("events").isNotNull() & F.col("game_year").isNotNull()).select(
         "game_year", "batter", "pitcher", F.col("events").isin(ON_BASE_EVENTS).cast("double").alias("y"))
-    mean = pa.groupBy("game_year").agg(F.avg("y").alias("m"))
-    return pa.join(mean, "game_year").groupBy("game_year", "batter", "pitcher").agg(
-        F.count(F.lit(1)).alias("c"), F.sum(F.col("y") - F.col("m")).alias("s"))
+    pairs = materialize(pa.groupBy("game_year", "batter", "pitcher").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("y").alias("y")), "matchups")
+    mean = pairs.groupBy("game_year").agg((F.sum("y") / F.sum("c")).alias("m"))
+    return pairs.join(mean, "game_year").select(
+        "game_year", "batter", "pitcher", "c", (F.col("y") - F.col("c") * F.col("m")).alias("s"))
 
 
 def fit_ratings(pairs: DataFrame, penalty: float = 25.0, tol: float = 1e-10, max_iter: int = 200,
@@ -82,6 +84,8 @@ def fit_ratings(pairs: DataFrame, penalty: float = 25.0, tol: float = 1e-10, max
         log.info("ratings iteration %d (w=%.3f): largest change %.3g", it, w, moved)
         if moved < tol:
             break
+    else:
+        raise RuntimeError(f"ratings still moved by {moved:.3g} after {max_iter} iterations")
     return b.select("game_year", F.lit("batter").alias("role"), "player_id", F.col("n").alias("pa"),
                     F.col("r").alias("rating")).unionByName(
         p.select("game_year", F.lit("pitcher").alias("role"), "player_id", F.col("n").alias("pa"),

@@ -636,9 +636,8 @@ FROM pitch_events WHERE game_year IS NOT NULL GROUP BY game_year
 def late_landing_report(spark: SparkSession, base_dir: str, days_late: int = 14) -> DataFrame:
     """Rows landed more than ``days_late`` whole days after their game date, per season."""
     p = landed_pitches(spark, base_dir).where(F.col("game_year").isNotNull())
-    micros_per_day = 86_400_000_000
-    lag = F.floor((F.unix_micros(F.col("fetched_at")) - F.unix_date(F.col("game_date")).cast("bigint") * micros_per_day)
-                  / F.lit(micros_per_day)).cast("bigint")
+    # Whole days since midnight are calendar days, in whatever time zone the session shows both.
+    lag = F.datediff(F.to_date("fetched_at"), F.col("game_date")).cast("bigint")
     p = p.select("game_year", lag.alias("lag_days"))
     n = F.count(F.lit(1))
     return p.groupBy("game_year").agg(

@@ -44,7 +44,9 @@ def publish_staged(spark: SparkSession, staged: dict[str, tuple[str, T.StructTyp
         try:
             df = read_staged_csv(spark, path, schema)
             empty = df.isEmpty()
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             df, empty = None, True
         if not empty:
             wh.replace(sanitize_columns(df), name, sanitize=False)

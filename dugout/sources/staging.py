@@ -29,6 +29,7 @@ _CSV_OPTIONS = {
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
 }
 
 
@@ -38,22 +39,11 @@ def stage_csv(df: DataFrame, path: str) -> None:
 
 
 def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a staged file as text, null the NA tokens, then cast to the declared schema."""
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.options(**_CSV_OPTIONS).option("nullValue", _EMPTY_FIELD).schema(as_text).csv(path)
+    """Read a staged file as text by its header's names, null the NA tokens, then cast to the declared schema."""
+    raw = spark.read.options(**_CSV_OPTIONS).option("nullValue", _EMPTY_FIELD).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         c = F.when(c.isin(NULL_TOKENS), F.lit(None)).otherwise(c)
         cols.append((c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType)).alias(f.name))
     return raw.select(*cols)
-
-
-def read_parquet_groups(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
-    """One DataFrame per landed Parquet file, each with its own schema.
-
-    Files of different seasons may disagree on a column's type; reading
-    them together would fail, so they are read apart and united with
-    ``operators.drift.union_drifting``.
-    """
-    return [spark.read.parquet(p) for p in paths]

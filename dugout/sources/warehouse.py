@@ -11,8 +11,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout.functions.names import sanitize_columns
 from dugout.session import scratch_root
@@ -106,21 +107,44 @@ class Warehouse:
 
         Uses ``insertInto`` with the session in dynamic partition-overwrite
         mode (a writer-level option is not enough for catalog tables). A new
-        table is created partitioned by ``partition_col``.
+        table is created partitioned by ``partition_col``. Columns may differ
+        from the table's, as for ``append``.
         """
         if not self.exists(table):
             return self.replace(df, table, partition_by=[partition_col], sanitize=False)
-        order = self.read(table).columns
+        fitted = self._fit(df, table)
         conf_key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(conf_key)
         self.spark.conf.set(conf_key, "dynamic")
         try:
             return self._observed_write(
-                df, table, lambda frame: frame.select(*order).write.insertInto(self.name(table), overwrite=True),
+                fitted, table, lambda frame: frame.write.insertInto(self.name(table), overwrite=True),
                 partition_col)
         finally:
             self.spark.conf.set(conf_key, previous)
 
+    def _fit(self, df: DataFrame, table: str) -> DataFrame:
+        """``df`` with the stored table's columns, after adding to the table any that it lacks."""
+        have = set(self.read(table).columns)
+        new = [f for f in df.schema.fields if f.name not in have]
+        if new:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({cols})")
+        given = {f.name: f.dataType for f in df.schema.fields}
+
+        def fitted(f: T.StructField) -> Column:
+            if f.name not in given:
+                return F.lit(None).cast(f.dataType)
+            value = F.col(f"`{f.name}`")
+            if given[f.name] == f.dataType or isinstance(f.dataType, T.StringType):
+                return value.cast(f.dataType)
+            stored = value.try_cast(f.dataType)
+            refusal = F.concat(F.lit(f"{table}.{f.name} is {f.dataType.simpleString()} and can't hold "), value.cast("string"))
+            return F.when(value.isNull() | stored.cast(given[f.name]).eqNullSafe(value), stored) \
+                .otherwise(F.raise_error(refusal).cast(f.dataType))
+
+        return df.select(*[fitted(f).alias(f.name) for f in self.read(table).schema.fields])
+
     def drop_partitions(self, table: str, column: str, values: list) -> None:
         """Remove whole partitions (used when a replaced season has no rows left)."""
         for v in values:
@@ -131,23 +155,12 @@ class Warehouse:
         """Append rows, first adding to the table any column it lacks.
 
         Columns the input lacks are padded with typed nulls. Existing rows are
-        never rewritten; new columns read as null in them.
+        never rewritten; new columns read as null in them. A value that the
+        table's column type can't hold exactly fails the write.
         """
         if not self.exists(table):
             return self.replace(df, table, partition_by=partition_by, sanitize=False)
-        current = self.read(table)
-        have = {f.name: f.dataType for f in current.schema.fields}
-        new = [f for f in df.schema.fields if f.name not in have]
-        if new:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({cols})")
-        order = self.read(table).schema.fields
-        present = set(df.columns)
-        padded = df.select(*[
-            (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in order
-        ])
-        return self._observed_write(padded, table, lambda frame: frame.write.insertInto(self.name(table)))
+        return self._observed_write(self._fit(df, table), table, lambda frame: frame.write.insertInto(self.name(table)))
 
     def copy(self, source: str, target: str, force: bool = False, dry_run: bool = False) -> DataFrame:
         """Copy a table with its partitioning, guarded, and verify the row count.

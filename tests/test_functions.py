@@ -46,3 +46,9 @@ def test_nan_becomes_null(spark):
     df = spark.createDataFrame([(float("nan"), 1.0), (None, math.inf)], "a double, b double")
     got = nan_to_null(df).collect()
     assert got[0][0] is None and got[0][1] == 1.0 and got[1][0] is None and got[1][1] == math.inf
+
+
+def test_player_id_with_a_line_end_is_no_id(spark):
+    from dugout.functions.ids import parse_player_id
+    df = spark.createDataFrame([("12\n",), ("12",)], "t string")
+    assert [r[0] for r in df.select(parse_player_id(df["t"])).collect()] == [None, 12]

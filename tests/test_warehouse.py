@@ -24,6 +24,31 @@ def test_append_adds_column_null_in_old_rows(spark, wh):
     assert t.where("game_year = 2021 and extra = 1.5").count() == 3
 
 
+def test_season_reload_keeps_new_columns_and_pads_absent_ones(spark, wh):
+    wh.replace_partitions(seasons(spark, [2020, 2021]), "t", "game_year")
+    wh.replace_partitions(seasons(spark, [2021]).withColumn("extra", F.lit(1.5)), "t", "game_year")
+    assert wh.read("t").where("game_year = 2021 and extra = 1.5").count() == 3
+    wh.replace_partitions(seasons(spark, [2020]), "t", "game_year")
+    assert wh.read("t").where("game_year = 2020 and extra is null").count() == 3
+
+
+def test_fraction_is_refused_by_a_whole_number_column(spark, wh):
+    wh.append(seasons(spark, [2020]), "t", partition_by=["game_year"])
+    whole = spark.createDataFrame([(7.0, 2021)], "v double, game_year long")
+    wh.append(whole, "t")
+    for write in (lambda df: wh.append(df, "t"), lambda df: wh.replace_partitions(df, "t", "game_year")):
+        with pytest.raises(Exception, match="can't hold 1.75"):
+            write(whole.withColumn("v", F.lit(1.75)))
+    assert sorted(r["v"] for r in wh.read("t").collect()) == [7, 20200, 20201, 20202]
+
+
+def test_staged_text_keeps_line_ends_and_columns_their_names(spark, tmp_path):
+    df = spark.createDataFrame([("one\ntwo", 1)], "b string, a long")
+    stage_csv(df, f"{tmp_path}/x.csv")
+    read = read_staged_csv(spark, f"{tmp_path}/x.csv", df.select("a", "b").schema)
+    assert [tuple(r) for r in read.collect()] == [(1, "one\ntwo")]
+
+
 def test_append_twice_doubles(spark, wh):
     batch = seasons(spark, [2020])
     wh.append(batch, "t", partition_by=["game_year"])
