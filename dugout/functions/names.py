@@ -1,4 +1,4 @@
-"""Warehouse-safe column names.
+"""Warehouse-safe column names, and people's names in a form to compare.
 
 Upstream boards use names such as ``K%``, ``wFB/C``, ``Stuff+`` and ``ERA-``.
 Warehouses accept only letters, digits and underscores and compare names
@@ -9,8 +9,10 @@ works on the schema (a list of names), never on rows.
 from __future__ import annotations
 
 import re
+import unicodedata
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _NOT_SAFE = re.compile(r"[^A-Za-z0-9_]")
 _UNDERSCORE_RUNS = re.compile(r"_+")
@@ -67,3 +69,20 @@ def renames(names: list[str]) -> list[tuple[int, str, str]]:
 def sanitize_columns(df: DataFrame) -> DataFrame:
     """Rename all columns positionally, which copes with dots and case twins."""
     return df.toDF(*sanitize_names(df.columns))
+
+
+def _accented() -> tuple[str, str]:
+    """Letters that decompose into one letter and combining marks, and those plain letters."""
+    pairs = []
+    for c in map(chr, range(0x80, 0x3400)):
+        plain = "".join(d for d in unicodedata.normalize("NFD", c) if not unicodedata.category(d).startswith("M"))
+        if plain != c and len(plain) == 1:
+            pairs.append((c, plain))
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def person_key(name: Column | str) -> Column:
+    """A person's name without case, accents, outer white space and the length of inner white space."""
+    name = F.col(name) if isinstance(name, str) else name
+    plain = F.regexp_replace(F.translate(F.lower(name), *_accented()), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(plain, r"(?U)\s+", " "))

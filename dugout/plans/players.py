@@ -7,10 +7,14 @@ number of players) rather than over raw events.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dugout.operators.crosswalk import map_to_league_ids
+from dugout.functions.names import person_key
+from dugout.functions.types import nan_to_null
+from dugout.operators.crosswalk import build_crosswalk, map_to_league_ids
 from dugout.operators.fielding import clean_player_ids
 from dugout.plans import refresh
 from dugout.sources import tables as tb
@@ -124,3 +128,97 @@ FROM b LEFT JOIN sp ON b.player_id = sp.player_id AND b.season = sp.season
        LEFT JOIN o ON b.player_id = o.player_id AND b.season = o.season
        LEFT JOIN e ON b.player_id = e.player_id AND b.season = e.season
 """
+
+
+# Weight of a plate appearance one, two and three seasons before the projected one.
+PROJECTION_WEIGHTS = {1: 5, 2: 4, 3: 3}
+# League-average weight mixed into every projection; it decides for batters with little history.
+LEAGUE_WEIGHT = 1200
+
+
+def batter_woba_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each batter's projected wOBA from the three seasons before, drawn towards the league's.
+
+    Past projections stand beside what happened, up to one season beyond the
+    last one played.
+    """
+    rows = nan_to_null(tb.read_table(spark, base_dir, tb.SEASON_BATTING))
+    rows = rows.where(F.col("woba").isNotNull() & (F.col("pa") > 0)).dropDuplicates(["idfg", "season"]).select(
+        F.col("idfg").alias("fg_id"), "season", "pa", "woba")
+    league = rows.groupBy("season").agg((F.sum(F.col("pa") * F.col("woba")) / F.sum("pa")).alias("league"))
+    ahead = F.explode(F.array(*[F.struct(F.lit(years).alias("years"), F.lit(w).alias("weight"))
+                                for years, w in PROJECTION_WEIGHTS.items()])).alias("a")
+    history = rows.join(league, "season").select("*", ahead).select(
+        "fg_id", (F.col("season") + F.col("a.years")).alias("season"), (F.col("pa") * F.col("a.weight")).alias("w"),
+        "woba", "league")
+    history = history.where(F.col("season") <= rows.agg(F.max("season") + 1).scalar())
+    weight = F.sum("w")
+    mean = F.sum(F.col("w") * F.col("league")) / weight
+    projected = (F.sum(F.col("w") * F.col("woba")) + LEAGUE_WEIGHT * mean) / (weight + LEAGUE_WEIGHT)
+    projections = history.groupBy("fg_id", "season").agg(weight.alias("weight"), projected.alias("projected_woba"))
+    actual = rows.select("fg_id", "season", F.col("woba").alias("actual_woba"))
+    return projections.join(actual, ["fg_id", "season"], "left")
+
+
+BATTER_WOBA_PROJECTION_SQL = """
+WITH r AS (SELECT idfg AS fg_id, season, any_value(pa) AS pa, any_value(woba) AS woba FROM season_batting
+           WHERE woba IS NOT NULL AND lower(CAST(woba AS VARCHAR)) NOT LIKE '%nan%' AND pa > 0 GROUP BY idfg, season),
+l AS (SELECT season, sum(woba * pa) / sum(pa) AS league FROM r GROUP BY season),
+h AS (SELECT fg_id, r.season + y AS season, pa * (6 - y) AS w, woba, league
+      FROM r JOIN l USING (season), (VALUES (1), (2), (3)) AS t(y)
+      WHERE r.season + y <= (SELECT max(season) + 1 FROM r)),
+p AS (SELECT fg_id, season, CAST(sum(w) AS BIGINT) AS weight,
+             (sum(w * woba) + 1200 * sum(w * league) / sum(w)) / (sum(w) + 1200) AS projected_woba
+      FROM h GROUP BY fg_id, season)
+SELECT p.*, r.woba AS actual_woba FROM p LEFT JOIN r USING (fg_id, season)
+"""
+
+
+def unmapped_player_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """League IDs proposed for players whose stats ID the register doesn't link.
+
+    A candidate is a register entry without stats ID that bears one of the
+    player's names and was active in all their seasons. Only a single
+    candidate is proposed; the number of candidates tells the other cases.
+    """
+    register = nan_to_null(tb.read_table(spark, base_dir, tb.PLAYER_REGISTER))
+    stats = reduce(DataFrame.unionByName, [
+        tb.read_table(spark, base_dir, t).select(F.col("idfg").alias("fg_id"), "season", "name")
+        for t in (tb.SEASON_BATTING, tb.SEASON_PITCHING)])
+    unmapped = stats.join(build_crosswalk(register), "fg_id", "left_anti").groupBy("fg_id").agg(
+        F.count(F.lit(1)).alias("season_rows"), F.min("season").alias("first"), F.max("season").alias("last"),
+        F.collect_set(person_key("name")).alias("names"))
+    league_id = F.col("key_mlbam").isNotNull()
+    linked = register.where(league_id & F.col("key_fangraphs").isNotNull()).select("key_mlbam")
+    free = register.where(league_id & F.col("key_fangraphs").isNull()).join(linked, "key_mlbam", "left_anti").select(
+        "key_mlbam", person_key(F.concat("name_first", F.lit(" "), "name_last")).alias("name"),
+        "mlb_played_first", "mlb_played_last")
+    active = (F.coalesce(F.col("mlb_played_first") <= F.col("first"), F.lit(True))
+              & F.coalesce(F.col("mlb_played_last") >= F.col("last"), F.lit(True)))
+    found = unmapped.select("fg_id", "first", "last", F.explode("names").alias("name")).join(free, "name").where(active)
+    found = found.groupBy("fg_id").agg(F.count_distinct("key_mlbam").alias("candidates"),
+                                       F.min("key_mlbam").alias("player_id"))
+    return unmapped.join(found, "fg_id", "left").select(
+        "fg_id", "season_rows", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("player_id")).alias("player_id"))
+
+
+SQL_PERSON_KEY = "trim(regexp_replace(strip_accents(lower({})), '\\s+', ' ', 'g'))"
+
+UNMAPPED_PLAYER_LINKS_SQL = f"""
+WITH s AS (SELECT idfg AS fg_id, season, name FROM season_batting
+           UNION ALL SELECT idfg, season, name FROM season_pitching),
+linked AS (SELECT * FROM player_register WHERE key_fangraphs IS NOT NULL AND key_mlbam IS NOT NULL),
+u AS (SELECT * FROM s WHERE fg_id NOT IN (SELECT key_fangraphs FROM linked)),
+p AS (SELECT fg_id, count(*) AS season_rows, min(season) AS lo, max(season) AS hi FROM u GROUP BY fg_id),
+free AS (SELECT *, {SQL_PERSON_KEY.format("name_first || ' ' || name_last")} AS person FROM player_register
+         WHERE key_fangraphs IS NULL AND key_mlbam IS NOT NULL AND key_mlbam NOT IN (SELECT key_mlbam FROM linked)),
+c AS (SELECT p.fg_id, count(DISTINCT key_mlbam) AS n, min(key_mlbam) AS id
+      FROM p JOIN (SELECT DISTINCT fg_id, {SQL_PERSON_KEY.format("name")} AS person FROM u) n USING (fg_id)
+             JOIN free USING (person)
+      WHERE (mlb_played_first IS NULL OR isnan(mlb_played_first) OR mlb_played_first <= lo)
+        AND (mlb_played_last IS NULL OR isnan(mlb_played_last) OR mlb_played_last >= hi)
+      GROUP BY p.fg_id)
+SELECT fg_id, season_rows, coalesce(n, 0) AS candidates, CASE WHEN n = 1 THEN id END AS player_id
+FROM p LEFT JOIN c USING (fg_id)
+"""

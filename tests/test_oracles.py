@@ -2,7 +2,7 @@
 
 import pytest
 
-from dugout.plans import checks, leaderboards as lb, pitch_reports as pr, players, refresh
+from dugout.plans import appearances as pa, checks, leaderboards as lb, pitch_reports as pr, players, refresh
 from tests.oracle import differences, duckdb_views
 
 CASES = [
@@ -50,6 +50,11 @@ CASES = [
     (players.expected_vs_actual_gap, players.EXPECTED_VS_ACTUAL_GAP_SQL),
     (players.season_over_season_change, players.SEASON_OVER_SEASON_CHANGE_SQL),
     (players.player_season_profile, players.PLAYER_SEASON_PROFILE_SQL),
+    (players.batter_woba_projection, players.BATTER_WOBA_PROJECTION_SQL),
+    (players.unmapped_player_links, players.UNMAPPED_PLAYER_LINKS_SQL),
+    (pa.plate_appearance_form, pa.PLATE_APPEARANCE_FORM_SQL),
+    (pa.win_probability_added, pa.WIN_PROBABILITY_ADDED_SQL),
+    (pa.park_neutral_batting, pa.PARK_NEUTRAL_BATTING_SQL),
     (lb.batter_exit_velocity_board, lb.BATTER_EXIT_VELOCITY_BOARD_SQL),
     (lb.pitcher_exit_velocity_board, lb.PITCHER_EXIT_VELOCITY_BOARD_SQL),
     (lb.batted_ball_profile, lb.BATTED_BALL_PROFILE_SQL),
