@@ -22,6 +22,21 @@ PITCH_LONG_COLUMNS = [
     "game_year", "landing_seq",
 ]
 
+# Pitch columns holding numbers, whatever type a landing gives them.
+PITCH_NUMBER_COLUMNS = [
+    "inning", "outs_when_up", "balls", "strikes",
+    "home_score", "away_score", "bat_score", "fld_score",
+    "post_home_score", "post_away_score",
+    "launch_angle", "hit_distance_sc",
+    "release_spin_rate", "spin_axis",
+    "bat_speed", "swing_length", "attack_angle",
+    "zone", "score_diff", "is_bottom",
+    "total_runners", "scoring_position",
+    "post_bat_score", "post_fld_score",
+    "bat_score_diff", "hit_location",
+    "age_bat", "age_pit",
+]
+
 _FRACTIONAL = (T.DoubleType, T.FloatType)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -46,6 +61,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def numbers_from_text(df: DataFrame) -> DataFrame:
+    """Listed pitch columns that landed as text become doubles; text that is no number becomes null."""
+    text = [f.name for f in df.schema.fields if f.name in PITCH_NUMBER_COLUMNS and isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: q(c).try_cast("double") for c in text})
+
+
 def is_missing(c: str, dtype: T.DataType) -> Column:
     """Null, or NaN for floating-point columns."""
     if isinstance(dtype, _FRACTIONAL):

@@ -14,6 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# What the stats provider calls the columns that every table shares.
+PROVIDER_NAMES = {"IDfg": "idfg", "Season": "season", "Name": "name"}
+
+
+def canonical_names(df: DataFrame) -> DataFrame:
+    """Rename the provider's shared columns, unless the table has our name already."""
+    have = set(df.columns)
+    return df.toDF(*[c if PROVIDER_NAMES.get(c, c) in have else PROVIDER_NAMES[c] for c in df.columns])
+
+
 def build_crosswalk(register: DataFrame, stats_key: str = "key_fangraphs", league_key: str = "key_mlbam",
                     order: str = "register_seq") -> DataFrame:
     """(fg_id, player_id): per stats ID, the league ID of its highest-ordered entry."""
@@ -26,8 +36,10 @@ def map_to_league_ids(df: DataFrame, crosswalk: DataFrame, id_col: str = "idfg")
     """Inner join on the stats ID: unmapped and null IDs drop out.
 
     ``id_col`` becomes ``fg_id`` in place; ``player_id`` is appended last.
-    A table without ``id_col`` is returned unchanged.
+    The provider's own spellings of shared columns are understood; a table
+    without ``id_col`` gets no ``player_id``.
     """
+    df = canonical_names(df)
     if id_col not in df.columns:
         return df
     renamed = df.withColumnRenamed(id_col, "fg_id")

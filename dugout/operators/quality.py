@@ -213,6 +213,10 @@ def validation_findings(df: DataFrame, table_name: str, expect: Expectations) ->
     columns = df.columns
     season_col = expect.season_column(columns)
     key = expect.key(columns)
+    # Plain names, since names that differ only in case are ambiguous until they are published.
+    plain = {c: f"c{i}" for i, c in enumerate(columns)}
+    df = df.toDF(*plain.values())
+    season_col, key = plain.get(season_col), key and [plain[k] for k in key]
     seasons = [r.asDict() for r in profile_with_keys(df, season_col, key).collect()]
     distinct = None
     if key:

@@ -10,6 +10,7 @@ is reduced on each task before any shuffle.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ from dugout.operators.pitches import PITCH_KEY, clean_pitches, filter_window, ke
 from dugout.plans.pitch_sql import CLEANED_PITCHES_CTE, GAME_FINALS_CTE, sql_is_nan
 from dugout.sources.tables import PITCH_ARSENAL, PITCH_EVENTS, PLAYER_REGISTER, read_table
 
+log = logging.getLogger(__name__)
+
 HIT_EVENTS = ["single", "double", "triple", "home_run"]
 STRIKEOUT_EVENTS = ["strikeout", "strikeout_double_play"]
 WALK_EVENTS = ["walk", "intent_walk"]
@@ -504,8 +507,11 @@ SELECT * FROM pitch_events WHERE month(game_date) * 100 + day(game_date) BETWEEN
 
 
 def pitch_dedup_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One landed row per pitch key: the first landing; all columns unchanged."""
-    return keep_first(landed_pitches(spark, base_dir))
+    """One landed row per pitch key: the first landing; all columns unchanged. Logs the rows before and after."""
+    landed = landed_pitches(spark, base_dir)
+    counts = dedup_row_counts(landed).first()
+    log.info("%s landed rows hold %s pitches", counts["rows_before"], counts["rows_after"])
+    return keep_first(landed)
 
 
 PITCH_DEDUP_KEEP_FIRST_SQL = """
@@ -516,9 +522,9 @@ QUALIFY row_number() OVER (PARTITION BY game_pk, at_bat_number, pitch_number ORD
 
 def dedup_row_counts(landed: DataFrame) -> DataFrame:
     """Rows before and after keeping the first landing per pitch key, in one row."""
-    before = landed.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = landed.select(*PITCH_KEY).distinct().agg(F.count(F.lit(1)).alias("rows_after"))
-    return before.join(after, how="inner")
+    per_pitch = landed.groupBy(*PITCH_KEY).agg(F.count(F.lit(1)).alias("landings"))
+    return per_pitch.agg(F.coalesce(F.sum("landings"), F.lit(0)).alias("rows_before"),
+                         F.count(F.lit(1)).alias("rows_after"))
 
 
 def outcome_share_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -577,7 +583,11 @@ SELECT NULL, TRUE, coalesce(sum(n), 0), coalesce(sum(ab_outcomes), 0), NULL, NUL
 
 def pitch_season_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-season audit of landed pitches; warnings only, nothing dropped."""
-    p = landed_pitches(spark, base_dir)
+    return season_audit(landed_pitches(spark, base_dir))
+
+
+def season_audit(p: DataFrame) -> DataFrame:
+    """Rows, expected volume and null rates of landed pitches per season."""
     types = {f.name: f.dataType for f in p.schema.fields}
     missing = sum(1 for c in AUDIT_REQUIRED_COLUMNS if c not in types)
     n = F.count(F.lit(1))

@@ -21,7 +21,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators.crosswalk import build_crosswalk, map_to_league_ids, mapping_rate
+from dugout.operators.crosswalk import build_crosswalk, canonical_names, map_to_league_ids, mapping_rate
+from dugout.operators.drift import union_drifting
 from dugout.operators.fielding import clean_player_ids, merge_catchers, team_oaa
 from dugout.operators.pitches import filter_seasons
 from dugout.functions.teams import TEAM_NAME_TO_ABBREV
@@ -74,7 +75,10 @@ def publish(spark: SparkSession, frame: DataFrame, table: str, expect: Expectati
         raise ValidationFailed(f"{table} failed validation; not published")
     wh.replace(frame, table, partition_by=partition_by)
     wh.findings[table] = findings
-    return RefreshResult(table, wh.read(table), findings, wh.post_load_check(table))
+    load_check = wh.post_load_check(table)
+    if not load_check.first()["ok"]:
+        raise RuntimeError(f"{table} as stored differs from what was written: {load_check.first().asDict()}")
+    return RefreshResult(table, wh.read(table), findings, load_check)
 
 
 def _in_range(df: DataFrame, start: int, end: int, col: str = "season") -> DataFrame:
@@ -99,14 +103,39 @@ def season_stats_frame(spark: SparkSession, base_dir: str, table: str, start: in
 def _season_stats_refresh(spark, base_dir, source, published, required, start, end, warehouse, strict):
     start, end = season_bounds(start, end, START_SEASON)
     stats = _in_range(tb.read_table(spark, base_dir, source), start, end)
-    cw = crosswalk(spark, base_dir)
+    return publish_season_stats(stats, crosswalk(spark, base_dir), source, published, required, start, end, warehouse,
+                                strict)
+
+
+def publish_season_stats(stats: DataFrame, cw: DataFrame, source: str, published: str, required: list[str], start: int,
+                         end: int, warehouse: Warehouse | None = None, strict: bool = False) -> RefreshResult:
+    """Translate the stats provider's IDs, log how many rows map, and publish."""
+    spark = stats.sparkSession
+    stats = canonical_names(stats)
     frame = map_to_league_ids(stats, cw)
     expect = Expectations(expected_seasons=(start, end), required_columns=tuple(required))
     result = publish(spark, frame, published, expect, warehouse, strict)
-    result.extras["mapping_rate"] = mapping_rate(stats, cw).select(F.lit(source).alias("table_name"), "*")
+    rate = mapping_rate(stats, cw).first()
+    log.info("%s: %s of %s rows have a league ID", source, rate["matched"], rate["total"])
+    result.extras["mapping_rate"] = spark.createDataFrame(
+        [(source, *rate)], "table_name string, matched bigint, total bigint, pct double")
     return result
 
 
+def season_export_refresh(exports: dict[int, DataFrame], register: DataFrame, min_pa: int = 50,
+                          warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
+    """Publish batter seasons from one export per season, under the provider's own headers.
+
+    Exports carry no season column, so each is stamped with its season.
+    Batters with fewer than ``min_pa`` plate appearances are left out.
+    """
+    seasons = sorted(exports)
+    stats = union_drifting([exports[y].withColumn("season", F.lit(y).cast("bigint")) for y in seasons])
+    return publish_season_stats(stats.where(F.col("PA") >= min_pa), build_crosswalk(register), "batting exports",
+                                "fg_batting", ["player_id", "season", "wOBA", "OPS", "WAR"], seasons[0], seasons[-1],
+                                warehouse, strict).published
+
+
 def season_batting_refresh(spark: SparkSession, base_dir: str, start: int = START_SEASON, end: int = END_SEASON,
                            warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
     """Batter seasons with league IDs, published as ``fg_batting``."""
@@ -163,10 +192,11 @@ def expected_stats_refresh(spark: SparkSession, base_dir: str, start: int = STAR
     out = None
     for board, table in EXPECTED_BOARDS.items():
         frame = boards.where(F.col("board") == board).drop("board")
-        if frame.isEmpty():
+        if not frame.isEmpty():
+            publish(spark, frame, table, expect, wh, strict)
+        elif not wh.exists(table):
             continue
-        result = publish(spark, frame, table, expect, wh, strict)
-        rows = result.published.select(F.lit(board).alias("board"), "*")
+        rows = wh.read(table).select(F.lit(board).alias("board"), "*")
         out = rows if out is None else out.unionByName(rows)
     if out is None:
         return boards.limit(0)

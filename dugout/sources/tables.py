@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dugout.operators.drift import union_drifting
+
 # Landed tables by name. Each is one Parquet dataset ``<base>/<name>.parquet``.
 PITCH_EVENTS = "pitch_events"
 PLAYER_REGISTER = "player_register"
@@ -41,3 +43,21 @@ def with_session_timestamps(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table by name from ``base_dir``."""
     return with_session_timestamps(spark.read.parquet(table_path(base_dir, name)))
+
+
+def read_drifting_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All Parquet datasets of a folder as one table, though their columns and types differ.
+
+    Only the names of the files are listed first, then one footer of each
+    dataset is read. Datasets of one schema are scanned together; those with
+    the most columns come first and set the column order.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "*.parquet").load(folder)
+    below = F.regexp_extract("path", r"^(.*/[^/]+\.parquet)/[^/]+$", 1)
+    names = files.select(F.when(below != "", below).otherwise(F.col("path")).alias("path")).distinct().orderBy("path")
+    by_schema: dict[str, list[str]] = {}
+    for row in names.collect():
+        by_schema.setdefault(spark.read.parquet(row["path"]).schema.json(), []).append(row["path"])
+    frames = [with_session_timestamps(spark.read.parquet(*paths)) for paths in by_schema.values()]
+    return union_drifting(sorted(frames, key=lambda f: -len(f.columns)))

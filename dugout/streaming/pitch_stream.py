@@ -47,6 +47,17 @@ def new_rows(batch: DataFrame, existing: DataFrame | None, cols: list[str]) -> D
     return batch.join(prior, _null_safe(batch, prior, cols), "left_anti")
 
 
+def rows_near(stored: DataFrame, batch: DataFrame, col: str) -> DataFrame:
+    """Stored rows whose ``col`` lies within the batch's range of values.
+
+    The range reaches the Parquet scan, which skips files and row groups
+    outside it, so a batch is compared with its own games or dates, not with
+    the whole table. ``col`` is never null in landed pitches.
+    """
+    lo, hi = batch.agg(F.min(col), F.max(col)).first()
+    return stored.where(F.col(col).between(F.lit(lo), F.lit(hi)))
+
+
 def pitch_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
                       files_per_batch: int = 1) -> DataFrame:
     """Landed pitch files as a stream, oldest files first, ``files_per_batch`` at a time."""
@@ -61,9 +72,9 @@ def ingest_pitch_stream(stream: DataFrame, wh: Warehouse, checkpoint_dir: str, t
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         wh_b = wh.for_session(batch.sparkSession)
         first = keep_first(batch)
-        existing = wh_b.read(table) if wh_b.exists(table) else None
-        fresh = new_rows(first, existing, PITCH_KEY)
-        wh_b.append(fresh.hint("rebalance", "game_year"), table, partition_by=["game_year"])
+        existing = rows_near(wh_b.read(table), batch, "game_pk") if wh_b.exists(table) else None
+        fresh = new_rows(first, existing, PITCH_KEY).hint("rebalance", "game_year")
+        wh_b.append(fresh.sortWithinPartitions("game_year", "game_pk"), table, partition_by=["game_year"])
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -78,7 +89,9 @@ def daily_counts_stream(stream: DataFrame, wh: Warehouse, checkpoint_dir: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         wh_b = wh.for_session(batch.sparkSession)
         batch = batch.where(F.col("game_date").isNotNull())
-        prior = wh_b.read(SEEN_TABLE).where(F.col("batch_id") < batch_id) if wh_b.exists(SEEN_TABLE) else None
+        prior = None
+        if wh_b.exists(SEEN_TABLE):
+            prior = rows_near(wh_b.read(SEEN_TABLE).where(F.col("batch_id") < batch_id), batch, "game_date")
         keys = batch.select(*seen_cols).dropDuplicates()
         fresh = new_rows(keys, prior, seen_cols).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         games = fresh.select("game_date", "game_pk").dropDuplicates()
