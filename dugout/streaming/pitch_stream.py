@@ -9,10 +9,10 @@ write is idempotent:
   repeats within the batch, then anti-joins (null-safe) against keys already
   in the table before appending. A replayed batch finds its rows present
   and appends nothing.
-- ``daily_counts_stream`` keeps, per batch, the pitch keys that batch saw
-  first and per-date increments, each in its own ``batch_id`` partition and
-  computed only against earlier batches. A replayed batch recomputes the
-  same rows and overwrites the same partitions.
+- ``daily_counts_stream`` keeps the pitch keys each batch saw first, by month,
+  and per-date increments, computed only against earlier batches. A replayed
+  batch appends the same rows again: keys only answer whether a pitch was
+  seen, and equal increments of one batch count once.
 
 Progress lives in the query's checkpoint folder, which must be on shared
 storage on a cluster.
@@ -47,15 +47,17 @@ def new_rows(batch: DataFrame, existing: DataFrame | None, cols: list[str]) -> D
     return batch.join(prior, _null_safe(batch, prior, cols), "left_anti")
 
 
-def rows_near(stored: DataFrame, batch: DataFrame, col: str) -> DataFrame:
-    """Stored rows whose ``col`` lies within the batch's range of values.
+def rows_near(stored: DataFrame, batch: DataFrame, *cols: str) -> DataFrame:
+    """Stored rows whose ``cols`` lie within the batch's range of values.
 
-    The range reaches the Parquet scan, which skips files and row groups
-    outside it, so a batch is compared with its own games or dates, not with
-    the whole table. ``col`` is never null in landed pitches.
+    The ranges reach the Parquet scan, which skips partitions, files and row
+    groups outside them, so a batch is compared with its own games or dates,
+    not with the whole table. ``cols`` are never null in landed pitches.
     """
-    lo, hi = batch.agg(F.min(col), F.max(col)).first()
-    return stored.where(F.col(col).between(F.lit(lo), F.lit(hi)))
+    ends = batch.agg(*[f(c) for c in cols for f in (F.min, F.max)]).first()
+    for i, c in enumerate(cols):
+        stored = stored.where(F.col(c).between(F.lit(ends[2 * i]), F.lit(ends[2 * i + 1])))
+    return stored
 
 
 def pitch_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -88,11 +90,12 @@ def daily_counts_stream(stream: DataFrame, wh: Warehouse, checkpoint_dir: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         wh_b = wh.for_session(batch.sparkSession)
-        batch = batch.where(F.col("game_date").isNotNull())
+        batch = batch.where(F.col("game_date").isNotNull()).withColumn(
+            "game_month", (F.year("game_date") * 100 + F.month("game_date")).cast("int"))
         prior = None
         if wh_b.exists(SEEN_TABLE):
-            prior = rows_near(wh_b.read(SEEN_TABLE).where(F.col("batch_id") < batch_id), batch, "game_date")
-        keys = batch.select(*seen_cols).dropDuplicates()
+            prior = rows_near(wh_b.read(SEEN_TABLE).where(F.col("batch_id") < batch_id), batch, "game_month", "game_date")
+        keys = batch.select(*seen_cols, "game_month").dropDuplicates()
         fresh = new_rows(keys, prior, seen_cols).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         games = fresh.select("game_date", "game_pk").dropDuplicates()
         new_games = new_rows(games, prior, ["game_date", "game_pk"]) if prior is not None else games
@@ -104,9 +107,8 @@ def daily_counts_stream(stream: DataFrame, wh: Warehouse, checkpoint_dir: str,
             F.coalesce("new_pitches", F.lit(0)).cast("bigint").alias("new_pitches"),
             F.coalesce("new_games", F.lit(0)).cast("bigint").alias("new_games"),
             "last_landed", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        # Increments first: they depend only on earlier batches, so a replay rewrites them unchanged.
-        wh_b.replace_partitions(inc, INCREMENTS_TABLE, "batch_id")
-        wh_b.replace_partitions(fresh, SEEN_TABLE, "batch_id")
+        wh_b.append(inc, INCREMENTS_TABLE)
+        wh_b.append(fresh.hint("rebalance", "game_month"), SEEN_TABLE, partition_by=["game_month"])
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -115,7 +117,7 @@ def daily_counts_stream(stream: DataFrame, wh: Warehouse, checkpoint_dir: str,
 
 def daily_counts(wh: Warehouse) -> DataFrame:
     """Distinct pitches, distinct games and latest landing per game date so far."""
-    inc = wh.read(INCREMENTS_TABLE)
+    inc = wh.read(INCREMENTS_TABLE).dropDuplicates(["game_date", "batch_id"])
     return inc.groupBy("game_date").agg(
         F.sum("new_pitches").cast("bigint").alias("pitches"),
         F.sum("new_games").cast("bigint").alias("games"),
