@@ -58,12 +58,14 @@ def filter_seasons(df: DataFrame, start: int | None, end: int | None, col: str =
     return df.where(cond)
 
 
-def clean_pitches(df: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
+def clean_pitches(df: DataFrame, start: int | None = None, end: int | None = None, by_game: bool = False) -> DataFrame:
     """NaN to null, season range, collection window, then keep the first landing.
 
     The season and window filters run before the shuffle of ``keep_first``;
-    the season filter reaches the Parquet scan.
+    the season filter reaches the Parquet scan. With ``by_game`` that shuffle
+    brings whole games together (a few hundred pitches each), so later steps
+    per game or half-inning need no shuffle of their own.
     """
     df = filter_seasons(df, start, end)
-    df = filter_window(df)
-    return keep_first(nan_to_null(df))
+    df = nan_to_null(filter_window(df))
+    return keep_first(df.repartition("game_pk") if by_game else df)

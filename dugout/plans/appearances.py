@@ -92,7 +92,7 @@ def win_probability_added(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     state = ["inning_bucket", "inning_topbot", "outs_when_up", "lead", "base_state"]
     lead = F.col("home_score") - F.col("away_score")
-    states = materialize(plate_appearance_states(cleaned_pitches(spark, base_dir)).select(
+    states = materialize(plate_appearance_states(cleaned_pitches(spark, base_dir, by_game=True)).select(
         "game_pk", "at_bat_number", "game_year", "batter", "pitcher",
         F.least(F.col("inning"), F.lit(9)).alias("inning_bucket"), "inning_topbot", "outs_when_up",
         F.greatest(F.least(lead, F.lit(5)), F.lit(-5)).alias("lead"), game_state.base_state().alias("base_state"),

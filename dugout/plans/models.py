@@ -143,7 +143,7 @@ def win_probability_model(spark: SparkSession, base_dir: str, holdout_mod: int =
 
     Games with ``game_pk % holdout_mod == 0`` are held out.
     """
-    feats = state_features(plate_appearance_states(cleaned_pitches(spark, base_dir)))
+    feats = state_features(plate_appearance_states(cleaned_pitches(spark, base_dir, by_game=True)))
     feats = feats.withColumn("label", F.col("home_win").cast("double"))
     vec = VectorAssembler(inputCols=STATE_FEATURES, outputCol="features")
     train = vec.transform(feats.where(F.col("game_pk") % holdout_mod != 0))

@@ -42,8 +42,8 @@ def landed_pitches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaned_pitches(spark: SparkSession, base_dir: str, start: int | None = None,
-                    end: int | None = None) -> DataFrame:
-    return clean_pitches(landed_pitches(spark, base_dir), start, end)
+                    end: int | None = None, by_game: bool = False) -> DataFrame:
+    return clean_pitches(landed_pitches(spark, base_dir), start, end, by_game)
 
 
 def pct(part, whole):
@@ -77,7 +77,7 @@ def _home_win(home, away):
 
 def game_final_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final score and winner of every game (cleaned pitches)."""
-    g = game_finals(cleaned_pitches(spark, base_dir))
+    g = game_finals(cleaned_pitches(spark, base_dir, by_game=True))
     return g.select(
         "game_pk", "game_date", "game_year", "game_type", "home_team", "away_team",
         "final_home", "final_away",
@@ -96,7 +96,7 @@ FROM finals
 
 
 def _regular_season_finals(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = game_finals(cleaned_pitches(spark, base_dir))
+    g = game_finals(cleaned_pitches(spark, base_dir, by_game=True))
     return g.where((F.col("game_type") == "R") & F.col("final_home").isNotNull()
                    & F.col("final_away").isNotNull())
 
@@ -388,7 +388,7 @@ def run_expectancy_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     over the half-inning's pitches (at most a few dozen rows per partition);
     states are the first pitches of plate appearances.
     """
-    p = cleaned_pitches(spark, base_dir)
+    p = cleaned_pitches(spark, base_dir, by_game=True)
     half = Window.partitionBy("game_pk", "inning", "inning_topbot")
     batting_post = F.when(F.col("inning_topbot") == "Bot", F.col("post_home_score")).otherwise(F.col("post_away_score"))
     p = p.withColumn("end_score", F.max(batting_post).over(half))
@@ -439,7 +439,7 @@ def plate_appearance_states(pitches: DataFrame) -> DataFrame:
 
 def win_expectancy_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of games the home team won from each inning, half, outs, score and base state."""
-    s = plate_appearance_states(cleaned_pitches(spark, base_dir))
+    s = plate_appearance_states(cleaned_pitches(spark, base_dir, by_game=True))
     s = s.select(
         F.least(F.col("inning"), F.lit(9)).cast("bigint").alias("inning_bucket"),
         "inning_topbot", "outs_when_up",

@@ -39,3 +39,12 @@ def test_transforms_run_no_python(spark):
                refresh.fielding_frame(spark, base)):
         text = plan(df)
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_game_reports_shuffle_pitches_once(spark):
+    base = f"{data_root()}/sf0.01"
+    for df, shuffles in ((pitch_reports.game_final_scores(spark, base), 1),
+                         # The second one carries a row per base-out state and task.
+                         (pitch_reports.run_expectancy_matrix(spark, base), 2)):
+        text = plan(df).split("(1) Scan")[0]
+        assert text.count("Exchange (") == shuffles, text
