@@ -8,17 +8,24 @@ aggregation reduces each task's rows before the shuffle, so a player or
 season holding a large share of all pitches is no harder than a small one,
 and the shuffle carries one partial row per key and task. Minimums (batted
 balls, swings) are parameters, as the upstream boards take them.
+``computed_boards_refresh`` validates and publishes the boards as tables.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.pitches import in_window
 from dugout.plans.models import ON_BASE_EVENTS
+from dugout.operators.quality import Expectations
 from dugout.plans.pitch_reports import cleaned_pitches, pct
 from dugout.plans.pitch_sql import CLEANED_PITCHES_CTE
+from dugout.plans.refresh import END_SEASON, START_SEASON, publish, season_bounds
+from dugout.session import materialize, remove_materialized
+from dugout.sources.warehouse import Warehouse
 
 # Exit velocity (mph) at or above which a batted ball counts as hard hit.
 HARD_HIT_MPH = 95.0
@@ -74,7 +81,11 @@ def batted_ball_profile(spark: SparkSession, base_dir: str, min_bbe: int = 1) ->
     Counts balls in play with a batted-ball type; ``avg_launch_angle`` is over
     those with a measured angle.
     """
-    batted = cleaned_pitches(spark, base_dir).where(
+    return _batted_ball_profile(cleaned_pitches(spark, base_dir), min_bbe)
+
+
+def _batted_ball_profile(pitches: DataFrame, min_bbe: int) -> DataFrame:
+    batted = pitches.where(
         F.col("bb_type").isNotNull() & F.col("game_year").isNotNull())
     counts = [F.count_if(F.col("bb_type") == t).alias(f"_{t}") for t in BATTED_BALL_TYPES]
     agg = batted.groupBy("game_year", F.col("batter").alias("player_id")).agg(
@@ -91,9 +102,13 @@ def bat_tracking_board(spark: SparkSession, base_dir: str, min_swings: int = 1)
     bat speed count as swings. ``avg_attack_angle`` is null for seasons
     without attack angles.
     """
+    return _bat_tracking_board(cleaned_pitches(spark, base_dir), min_swings)
+
+
+def _bat_tracking_board(pitches: DataFrame, min_swings: int) -> DataFrame:
     (ms, ds), (me, de) = BAT_TRACKING_WINDOW
     # The season test follows cleaning, so the first landing of a pitch decides its season.
-    swings = cleaned_pitches(spark, base_dir).where(
+    swings = pitches.where(
         F.col("bat_speed").isNotNull() & (F.col("game_year") >= BAT_TRACKING_FIRST_SEASON)
         & in_window("game_date", (ms, ds), (me, de)))
     agg = swings.groupBy("game_year", F.col("batter").alias("player_id")).agg(
@@ -124,6 +139,41 @@ def platoon_splits(spark: SparkSession, base_dir: str) -> DataFrame:
                       (F.col("on_base") / F.col("pa")).alias("on_base_rate"))
 
 
+BOARD_COLUMNS = ["game_year", "game_date", "batter", "pitcher", "type", "bb_type", "launch_speed", "launch_angle",
+                 "hit_distance_sc", "bat_speed", "swing_length", "attack_angle"]
+
+
+def computed_boards_refresh(spark: SparkSession, base_dir: str, start: int = START_SEASON, end: int = END_SEASON,
+                            min_bbe: int = 50, min_swings: int = 50, warehouse: Warehouse | None = None,
+                            strict: bool = False) -> DataFrame:
+    """Publish the exit-velocity, batted-ball and bat-tracking boards; returns players per table and season.
+
+    Pitches are cleaned once for all boards. An empty board leaves its table as it was.
+    """
+    wh = warehouse or Warehouse.fresh(spark)
+    pitches = materialize(cleaned_pitches(spark, base_dir).where(F.col("game_year").between(start, end))
+                          .select(*BOARD_COLUMNS), "board-pitches")
+    boards = {
+        "sc_batter_exitvelo": (_exit_velocity_board(pitches, "batter", min_bbe), START_SEASON),
+        "sc_pitcher_exitvelo": (_exit_velocity_board(pitches, "pitcher", min_bbe), START_SEASON),
+        "sc_batted_ball": (_batted_ball_profile(pitches, min_bbe), START_SEASON),
+        "sc_bat_tracking": (_bat_tracking_board(pitches, min_swings), BAT_TRACKING_FIRST_SEASON),
+    }
+    counts = []
+    for table, (board, first) in boards.items():
+        board = materialize(board.withColumnRenamed("game_year", "season"), table)
+        if not board.isEmpty():
+            expect = Expectations(expected_seasons=season_bounds(start, end, first), required_columns=("player_id", "season"))
+            publish(spark, board, table, expect, wh, strict)
+        if wh.exists(table):
+            counts.append(wh.read(table).groupBy(F.lit(table).alias("table_name"), "season").agg(F.count("*").alias("players")))
+        remove_materialized(board)
+    remove_materialized(pitches)
+    if not counts:
+        return spark.createDataFrame([], "table_name string, season bigint, players bigint")
+    return reduce(DataFrame.unionByName, counts).orderBy("table_name", "season")
+
+
 def _sql_list(values: list[str]) -> str:
     return ", ".join(f"'{v}'" for v in values)
 

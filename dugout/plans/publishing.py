@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dugout.functions.names import sanitize_columns
-from dugout.plans import pitch_load, refresh
+from dugout.plans import leaderboards, pitch_load, refresh
 from dugout.session import scratch_root
 from dugout.sources import tables as tb
 from dugout.sources.staging import read_staged_csv, stage_csv
@@ -112,18 +112,21 @@ WEEKLY_REFRESHES = [
 
 def weekly_refresh_all(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None,
                        strict: bool = False) -> DataFrame:
-    """Run every table refresh into one database; report rows, columns and verdict per table.
+    """Run every table refresh into one database; report rows, columns, size and verdict per table.
 
-    Pitches are loaded separately (a heavier, manually started job).
+    Boards computed from pitches are refreshed where pitches have landed. The
+    pitch table is loaded separately (a heavier, manually started job).
     """
     wh = warehouse or Warehouse.fresh(spark)
     for job in WEEKLY_REFRESHES:
         job(spark, base_dir, warehouse=wh, strict=strict)
+    if tb.has_table(spark, base_dir, tb.PITCH_EVENTS):
+        leaderboards.computed_boards_refresh(spark, base_dir, warehouse=wh, strict=strict)
     verdicts = None
     for table, findings in wh.findings.items():
         v = findings.where(F.col("check") == "verdict").select(
             F.lit(table).alias("table_name"), (F.col("observed") == 1).alias("passed"))
         verdicts = v if verdicts is None else verdicts.unionByName(v)
     summary = wh.summary()
-    return summary.join(verdicts, "table_name", "left").select(
-        "table_name", "is_total", "rows", "columns", "n_tables", "passed")
+    return summary.join(verdicts, "table_name", "left").join(wh.sizes(), "table_name", "left").select(
+        "table_name", "is_total", "rows", "columns", "n_tables", "size_bytes", "passed").orderBy("is_total", "table_name")

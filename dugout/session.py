@@ -76,7 +76,7 @@ def scratch_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.sql.warehouse.dir")
     if root.startswith("file:"):
-        root = root[len("file:"):]
+        root = "file:///" + root[len("file:"):].lstrip("/")
     return root.rstrip("/")
 
 

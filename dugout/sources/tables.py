@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from dugout.operators.drift import union_drifting
 
@@ -45,6 +46,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return with_session_timestamps(spark.read.parquet(table_path(base_dir, name)))
 
 
+def has_table(spark: SparkSession, base_dir: str, name: str) -> bool:
+    """Whether a table has landed in ``base_dir``."""
+    try:
+        spark.read.parquet(table_path(base_dir, name))
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def read_drifting_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All Parquet datasets of a folder as one table, though their columns and types differ.
 

@@ -8,6 +8,7 @@ write runs, so checking a load never recomputes its input.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 from dugout.functions.names import sanitize_columns
 from dugout.session import scratch_root
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class WriteReport:
@@ -70,6 +73,12 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.database))
 
+    def size_bytes(self, table: str) -> int:
+        """Size of the table's files; no rows are read."""
+        self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS NOSCAN")
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        return int(about.where("col_name = 'Statistics'").first()["data_type"].split()[0])
+
     def partition_columns(self, table: str) -> list[str]:
         cols = self.spark.catalog.listColumns(f"{self.database}.{table}")
         return [c.name for c in cols if c.isPartition]
@@ -89,12 +98,15 @@ class Warehouse:
         return report
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
-                sanitize: bool = True, fmt: str = "parquet") -> WriteReport:
-        """Replace the table's rows and schema, with warehouse-safe names."""
+                sanitize: bool = True, fmt: str = "parquet", options: dict[str, str] | None = None) -> WriteReport:
+        """Replace the table's rows and schema, with warehouse-safe names.
+
+        ``fmt`` and ``options`` go to Spark's writer, so a connector can be named and set up.
+        """
         out = sanitize_columns(df) if sanitize else df
 
         def write(frame: DataFrame) -> None:
-            w = frame.write.mode("overwrite").format(fmt)
+            w = frame.write.mode("overwrite").format(fmt).options(**(options or {}))
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.saveAsTable(self.name(table))
@@ -199,6 +211,7 @@ class Warehouse:
         stored = self.read(table)
         written_cols = stored.columns
         rows_written = stored.count()
+        log.info("%s: %s rows, %s bytes stored", table, rows_written, self.size_bytes(table))
         ok = (rows_written == report.rows_expected and len(written_cols) == len(report.columns_expected)
               and sorted(written_cols) == sorted(report.columns_expected))
         return self.spark.createDataFrame(
@@ -207,9 +220,16 @@ class Warehouse:
             "table_name string, rows_expected bigint, rows_written bigint, columns_expected bigint, "
             "columns_written bigint, first_columns string, ok boolean")
 
+    def sizes(self) -> DataFrame:
+        """Size in bytes of every table by name."""
+        rows = [(t, self.size_bytes(t)) for t in self.tables()]
+        return self.spark.createDataFrame(rows, "table_name string, size_bytes bigint")
+
     def summary(self) -> DataFrame:
-        """Rows and columns of every table by name, plus a total row."""
+        """Rows and columns of every table by name, plus a total row; sizes are logged."""
         names = self.tables()
+        for t in names:
+            log.info("%s: %s bytes", t, self.size_bytes(t))
         schema = "table_name string, is_total boolean, rows bigint, columns bigint, n_tables bigint"
         if not names:
             return self.spark.createDataFrame([(None, True, 0, 0, 0)], schema)

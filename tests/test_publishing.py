@@ -1,9 +1,14 @@
+import os
+
 from dugout.functions.names import sanitize_columns
-from dugout.plans.publishing import STAGED_BOARDS, publish_staged, stage_tables
+from dugout.plans.leaderboards import batter_exit_velocity_board
+from dugout.plans.publishing import STAGED_BOARDS, publish_staged, stage_tables, weekly_refresh_all
 from dugout.sources import tables as tb
 from dugout.sources.warehouse import Warehouse
 from tests.conftest import data_root
 
+COMPUTED = {"sc_batter_exitvelo", "sc_pitcher_exitvelo", "sc_batted_ball", "sc_bat_tracking"}
+
 
 def test_empty_staged_file_keeps_old_table(spark, tmp_path):
     base = f"{data_root()}/odd"
@@ -22,3 +27,30 @@ def test_empty_staged_file_keeps_old_table(spark, tmp_path):
         assert got[name] == (True, src.count())
         stored = wh.read(name).select(*src.columns)
         assert stored.exceptAll(src).count() == 0 and src.exceptAll(stored).count() == 0
+
+
+def test_weekly_refresh_publishes_every_table(spark):
+    base = f"{data_root()}/sf0.01"
+    wh = Warehouse.fresh(spark, prefix="w")
+    report = weekly_refresh_all(spark, base, wh).collect()
+    tables = {r.table_name: r for r in report if not r.is_total}
+    assert list(tables) == sorted(wh.tables())
+    assert {"fg_batting", "oaa", "park_factors", *COMPUTED} <= set(tables)
+    for name, row in tables.items():
+        stored = wh.read(name)
+        assert (row.rows, row.columns) == (stored.count(), len(stored.columns))
+        assert row.size_bytes > 0 and row.passed is not None
+    assert report[-1].is_total and report[-1].rows == sum(r.rows for r in tables.values())
+    board = wh.read("sc_batter_exitvelo").withColumnRenamed("season", "game_year")
+    want = batter_exit_velocity_board(spark, base).select(board.columns)
+    assert board.count() == want.count()
+    assert board.select("game_year", "player_id", "bbe").exceptAll(want.select("game_year", "player_id", "bbe")).isEmpty()
+
+
+def test_weekly_refresh_without_pitches_leaves_their_boards_out(spark, tmp_path):
+    for f in os.listdir(f"{data_root()}/odd"):
+        if f != "pitch_events.parquet":
+            os.symlink(f"{data_root()}/odd/{f}", tmp_path / f)
+    wh = Warehouse.fresh(spark, prefix="w")
+    assert weekly_refresh_all(spark, str(tmp_path), wh).count() == len(wh.tables()) + 1
+    assert not COMPUTED & set(wh.tables())

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from dugout.operators import quality
 from dugout.operators.quality import Expectations, null_profile, validation_findings
 
 
@@ -82,3 +83,20 @@ def test_null_profile_counts_nan(spark):
     df = spark.createDataFrame([(float("nan"), None), (1.0, "a")], "a double, b string")
     got = {r.column_name: r.null_pct for r in null_profile(df).collect()}
     assert got == {"a": 50.0, "b": 50.0}
+
+
+def test_required_columns_are_case_sensitive(spark):
+    found = quality.required_columns(spark, ["season", "WAR"], ["season", "war"]).collect()
+    assert [tuple(r) for r in found] == [("season", True), ("war", False)]
+
+
+def test_null_matrix_counts_missing_values_by_season(spark):
+    df = spark.createDataFrame([(2020, 1.0), (2020, float("nan")), (2021, None), (None, None)], "season long, x double")
+    got = {(r.season, r.column_name): (r.rows, r.nulls, r.null_pct) for r in quality.season_null_matrix(df, "season").collect()}
+    assert got == {(2020, "season"): (2, 0, 0.0), (2020, "x"): (2, 1, 50.0), (2021, "season"): (1, 0, 0.0), (2021, "x"): (1, 1, 100.0)}
+
+
+def test_worst_null_columns_are_ranked(spark):
+    df = spark.createDataFrame([(None, None, 1, 1), (None, None, None, 1), (None, 1, None, 1)], "d long, b long, c long, a long")
+    got = {r.column_name: (r.over_limit, r.rank_over) for r in quality.null_profile(df, top=2).collect()}
+    assert got == {"d": (True, 1), "b": (True, 2), "c": (True, None), "a": (False, None)}

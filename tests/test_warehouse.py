@@ -104,3 +104,12 @@ def test_staged_empty_field_is_null(spark, tmp_path):
                            T.StructField("rate", T.DoubleType())])
     back = sorted(tuple(r) for r in read_staged_csv(spark, str(folder), schema).collect())
     assert back == [(1, None, None), (2, "", None), (3, None, 2.5), (4, 'a "b"', None)]
+
+
+def test_summary_counts_and_sizes(spark, wh):
+    wh.replace(seasons(spark, [2020, 2021]), "b", partition_by=["game_year"], options={"compression": "gzip"})
+    wh.replace(spark.createDataFrame([(1, 2, 3)], "x long, y long, z long"), "a")
+    got = [tuple(r) for r in wh.summary().collect()]
+    assert got == [("a", False, 1, 3, None), ("b", False, 6, 2, None), (None, True, 7, 5, 2)]
+    assert all(r.size_bytes > 0 for r in wh.sizes().collect())
+    assert all(".gz." in f for f in wh.read("b").inputFiles())
