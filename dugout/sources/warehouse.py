@@ -102,14 +102,22 @@ class Warehouse:
         """Replace the table's rows and schema, with warehouse-safe names.
 
         ``fmt`` and ``options`` go to Spark's writer, so a connector can be named and set up.
+        An unpartitioned table keeps its old rows until the new ones are stored, so a
+        failed write leaves it as it was, and it may be replaced by a frame that reads it.
         """
         out = sanitize_columns(df) if sanitize else df
 
+        in_place = bool(partition_by) or not self.exists(table) or bool(self.partition_columns(table))
+        target = table if in_place else f"{table}_{uuid.uuid4().hex[:8]}"
+
         def write(frame: DataFrame) -> None:
             w = frame.write.mode("overwrite").format(fmt).options(**(options or {}))
             if partition_by:
                 w = w.partitionBy(*partition_by)
-            w.saveAsTable(self.name(table))
+            w.saveAsTable(self.name(target))
+            if target != table:
+                self.spark.sql(f"DROP TABLE {self.name(table)}")
+                self.spark.sql(f"ALTER TABLE {self.name(target)} RENAME TO {self.name(table)}")
 
         part = partition_by[0] if partition_by and len(partition_by) == 1 else None
         return self._observed_write(out, table, write, part)

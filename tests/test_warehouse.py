@@ -113,3 +113,12 @@ def test_summary_counts_and_sizes(spark, wh):
     assert got == [("a", False, 1, 3, None), ("b", False, 6, 2, None), (None, True, 7, 5, 2)]
     assert all(r.size_bytes > 0 for r in wh.sizes().collect())
     assert all(".gz." in f for f in wh.read("b").inputFiles())
+
+
+def test_failed_replacement_keeps_the_old_table(spark, wh):
+    wh.replace(seasons(spark, [2020]), "t")
+    with pytest.raises(Exception, match="no such season"):
+        wh.replace(seasons(spark, [2021]).withColumn("v", F.raise_error(F.lit("no such season")).cast("long")), "t")
+    assert {r.game_year for r in wh.read("t").collect()} == {2020}
+    wh.replace(wh.read("t").withColumn("game_year", F.col("game_year") + 1), "t")
+    assert {r.game_year for r in wh.read("t").collect()} == {2021} and wh.tables() == ["t"]
