@@ -67,7 +67,7 @@ def season_coverage_check(spark: SparkSession, base_dir: str, ranges: dict[str,
         df = tb.read_table(spark, base_dir, table)
         prof = quality.profile(df, season_column(df, table))
         parts.append(_tagged(table, quality.season_coverage(spark, prof, start, end)))
-    return _union(parts).select("table_name", "season", "status")
+    return _union(parts).select("table_name", "season", "status").orderBy("table_name", "season")
 
 
 ROWS_PER_SEASON_TABLES = [
@@ -83,7 +83,7 @@ def rows_per_season_check(spark: SparkSession, base_dir: str, min_rows: int = 10
         df = tb.read_table(spark, base_dir, table)
         prof = quality.profile(df.select(season_column(df, table)), season_column(df, table))
         parts.append(_tagged(table, quality.rows_per_season(prof, min_rows)))
-    return _union(parts)
+    return _union(parts).orderBy("table_name", "season")
 
 
 # Required names per table, checked after each job's renames and before sanitizing.
@@ -177,7 +177,7 @@ def season_span(spark: SparkSession, base_dir: str) -> DataFrame:
         col = season_column(df, table)
         prof = quality.profile(df.select(col), col)
         parts.append(_tagged(table, quality.season_span(prof)))
-    return _union(parts)
+    return _union(parts).orderBy("table_name")
 
 
 # What each refresh expects of the table it validates.

@@ -5,7 +5,8 @@ DataFrame. Reports marked "cleaned" start from ``clean_pitches`` (NaN to
 null, collection window, first landing per pitch); the others read pitches
 as landed. Every report aggregates with Spark's partial (map-side)
 aggregation first, so a pitcher or season holding a large share of all rows
-is reduced on each task before any shuffle.
+is reduced on each task before any shuffle. Reports with a row per season
+come in order of season.
 """
 
 from __future__ import annotations
@@ -532,7 +533,7 @@ def outcome_share_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
     p = landed_pitches(spark, base_dir).where(F.col("game_year").isNotNull())
     n = F.count(F.lit(1))
     return p.groupBy("game_year").agg(n.alias("pitches"), F.count("events").alias("outcomes"),
-                                      pct(F.count("events"), n).alias("outcome_pct"))
+                                      pct(F.count("events"), n).alias("outcome_pct")).orderBy("game_year")
 
 
 OUTCOME_SHARE_BY_SEASON_SQL = """
@@ -563,7 +564,7 @@ def coverage(pitches: DataFrame) -> DataFrame:
 
 def pitch_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pitches and at-bat outcomes per season after cleaning, with a grand total."""
-    return coverage(cleaned_pitches(spark, base_dir))
+    return coverage(cleaned_pitches(spark, base_dir)).orderBy("is_total", "yr")
 
 
 _EXPECTED_SQL = ("CASE WHEN {y} BETWEEN 2015 AND 2019 OR {y} IN (2021, 2022) THEN 700000 "
@@ -583,7 +584,7 @@ SELECT NULL, TRUE, coalesce(sum(n), 0), coalesce(sum(ab_outcomes), 0), NULL, NUL
 
 def pitch_season_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-season audit of landed pitches; warnings only, nothing dropped."""
-    return season_audit(landed_pitches(spark, base_dir))
+    return season_audit(landed_pitches(spark, base_dir)).orderBy("game_year")
 
 
 def season_audit(p: DataFrame) -> DataFrame:
@@ -631,7 +632,7 @@ def expected_volume_flags(spark: SparkSession, base_dir: str, divisor: float = 1
     agg = agg.withColumn("expected", expected_pitches(F.col("game_year")))
     threshold = F.col("expected") / F.lit(float(divisor)) / F.lit(2.0)
     return agg.select("game_year", "n", "expected", threshold.alias("threshold"),
-                      (F.col("n") < threshold).alias("low"))
+                      (F.col("n") < threshold).alias("low")).orderBy("game_year")
 
 
 EXPECTED_VOLUME_FLAGS_SQL = f"""
@@ -655,7 +656,7 @@ def late_landing_report(spark: SparkSession, base_dir: str, days_late: int = 14)
         F.count_if(F.col("lag_days") > days_late).alias("late_rows"),
         pct(F.count_if(F.col("lag_days") > days_late), n).alias("late_pct"),
         F.max("lag_days").alias("max_lag_days"),
-    )
+    ).orderBy("game_year")
 
 
 LATE_LANDING_REPORT_SQL = """

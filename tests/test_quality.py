@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from dugout.operators import quality
 from dugout.operators.quality import Expectations, null_profile, validation_findings
+from dugout.plans import checks, pitch_reports
+from tests.conftest import data_root
 
 
 def base_rows(spark, seasons=(2020, 2021), players=10):
@@ -100,3 +102,14 @@ def test_worst_null_columns_are_ranked(spark):
     df = spark.createDataFrame([(None, None, 1, 1), (None, None, None, 1), (None, 1, None, 1)], "d long, b long, c long, a long")
     got = {r.column_name: (r.over_limit, r.rank_over) for r in quality.null_profile(df, top=2).collect()}
     assert got == {"d": (True, 1), "b": (True, 2), "c": (True, None), "a": (False, None)}
+
+
+def test_season_reports_come_in_order(spark):
+    base = f"{data_root()}/odd"
+    for report in (pitch_reports.outcome_share_by_season, pitch_reports.late_landing_report, pitch_reports.pitch_season_audit):
+        years = [r.game_year for r in report(spark, base).collect()]
+        assert years == sorted(years) and len(years) > 1
+    rows = pitch_reports.pitch_coverage_report(spark, base).collect()
+    assert rows[-1].is_total and not any(r.is_total for r in rows[:-1])
+    found = [(r.table_name, r.season) for r in checks.rows_per_season_check(spark, base).collect()]
+    assert found == sorted(found)
