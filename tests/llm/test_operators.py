@@ -118,11 +118,30 @@ def test_repeated_passage_goes_and_the_first_stays(spark):
     assert got[2]["chunks_removed"] > 0 and own(2)[:40] in got[2]["text"] and len(got[2]["text"]) < len(own(2) + passage + own(22)) - 100
 
 
-def test_chunks_have_two_lines_and_join_to_the_text(spark, odd_docs):
-    chunks = line_chunks.chunk_texts(F.col("text"))
-    rows = odd_docs.where("text is not null").select("text", chunks.alias("c")).collect()
-    assert all("\n".join(r["c"]) == r["text"] for r in rows)
-    assert all("\n" in c for r in rows if "\n" in r["text"] for c in r["c"])
+def test_short_repeated_passages_go_whole(spark):
+    own = lambda k: "\n".join(f"line {i} that only document {k} has, with words of its own" for i in range(3))
+    line = lambda k, i, n: " ".join(f"p{k}l{i}w{j}" for j in range(n))
+    passages = ["\n".join(line(n, i, 60 // n) for i in range(n)) for n in (1, 2, 3, 5, 10)]
+    rows = [(10 * k + c, own(10 * k + c) + "\n" + p + "\n" + own(100 + 10 * k + c)) for k, p in enumerate(passages) for c in (1, 2)]
+    rows += [(90, "\n".join(["again and again"] * 40)), (91, passages[0]), (None, passages[1])]
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k in (0, 2, 3, 4):
+        assert got[10 * k + 1] == dict(rows)[10 * k + 1] and got[10 * k + 2] == own(10 * k + 2) + "\n" + own(102 + 10 * k)
+    assert got[None] == passages[1] and got[11] == own(11) + "\n" + own(111)  # a null id comes first
+    assert got[90] == "\n".join(["again and again"] * 7) and got[91] == ""
+
+
+def test_chunks_are_the_shortest_at_every_line(odd_docs):
+    def whole(part):
+        return len(part) > 1 and len("\n".join(part)) >= 100 or len(" ".join(part).split()) >= 50
+
+    rng = random.Random(3)
+    texts = [r["text"][:5000] for r in odd_docs.where("text is not null").collect()]
+    texts += ["\n".join(prose("en", i, rng.choice([0, 1, 5, 20, 70])) for i in range(30)) for _ in range(20)]
+    for lines in (t.split("\n") for t in texts):
+        spans = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if whole(lines[a:b])]
+        want = {min(s for s in spans if s[0] == a) for a, _ in spans} | {max(s for s in spans if s[1] == b) for _, b in spans}
+        assert {tuple(x) for x in line_chunks.chunk_bounds(lines, 100).tolist()} == want
 
 
 def test_exponent_meets_evenness_and_repeats():
