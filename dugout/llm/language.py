@@ -105,24 +105,33 @@ def code_lengths(model: ByteModel, raw: bytes, piece: int = 1 << 20) -> np.ndarr
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_chars: int = 4_000_000,
-          longest_text: int = 50_000) -> ByteModel:
-    """Fit on about ``sample_chars`` characters of labelled texts, shared equally by the languages.
+          piece_chars: int = 10_000, least_pieces: int = 20) -> ByteModel:
+    """Fit on about ``sample_chars`` characters of distinct labelled texts, shared equally by the languages.
 
-    Texts are drawn by a hash of their content; those over ``longest_text`` characters
-    aren't drawn, which bounds what the sample can hold.
+    Pieces of up to ``piece_chars`` characters are drawn by a hash of their text and place, so
+    copies count once and long texts take part. Each language has about ``least_pieces`` of
+    them, or all it has, and never none.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        "text is not null and lang is not null").where(F.length("text") <= longest_text)
-    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text <> '' and lang is not null") \
+        .withColumn("hash", F.xxhash64("text")).withColumn("n", F.length("text"))
+    places = F.sequence(F.lit(0), F.floor((F.col("n") - 1) / piece_chars).cast("int"))
+
+    def draw(i: Column) -> Column:
+        return F.pmod(F.xxhash64("hash", i), F.lit(1 << 52))
+
+    totals = rows.groupBy("lang", "hash").agg(F.max("n").alias("n")).groupBy("lang").agg(
+        F.sum("n").alias("chars"), F.sum(F.size(places)).alias("pieces"), F.min(F.array_min(F.transform(places, draw))).alias("first")).collect()
     if not totals:
         return fit({})
-    share = F.create_map(*[F.lit(x) for k, n in totals.items()
-                           for x in (k, min(1.0, sample_chars / len(totals) / max(n, 1)))])
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    texts: dict[str, list[bytes]] = {k: [] for k in totals}
+    below = {r["lang"]: max(r["first"] + 1, int((1 << 52) * min(1.0, max(sample_chars / len(totals) / r["chars"], least_pieces / r["pieces"]))))
+             for r in totals}
+    limit = F.create_map(*[F.lit(x) for pair in below.items() for x in pair])[F.col("lang")]
+    drawn = rows.withColumn("limit", limit).select("lang", "text", F.explode(F.filter(places, lambda i: draw(i) < F.col("limit"))).alias("i")) \
+        .select("lang", "i", F.substring("text", F.col("i") * piece_chars + 1, F.lit(piece_chars)).alias("piece"), F.xxhash64("text").alias("hash")).distinct()
+    texts: dict[str, list[bytes]] = {r["lang"]: [] for r in totals}
     for r in drawn.collect():
-        texts[r["lang"]].append(r["text"].lower().encode())
-    return fit({k: v for k, v in texts.items() if v})
+        texts[r["lang"]].append(r["piece"].lower().encode())
+    return fit(texts)
 
 
 def language_of(spark: SparkSession, model: ByteModel) -> Callable[[Column], Column]:

@@ -39,6 +39,15 @@ def test_language_of_held_out_texts(spark):
     assert all(r[0] == r["got"] and 0 <= r["score"] <= 1 for r in found.collect())
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [("en", prose("en", i)) for i in range(300)] + [("de", prose("de", i)) for i in range(3)] * 300 + [("long", prose("de", 1, 12_000))]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    assert language.train(labelled, sample_chars=3000).languages == ["de", "en", "long"]
+    once = language.train(labelled.distinct())
+    copies = language.train(labelled)
+    assert all((a == b).all() for a, b in zip(once.gram_bits, copies.gram_bits))
+
+
 def test_byte_costs_sum_to_at_most_one():
     model = language.fit({"en": [b"abracadabra " * 3]})
     chance = sum(2.0 ** -(language.code_lengths(model, b"abr" + bytes([b]))[0] - language.code_lengths(model, b"abr")[0]) for b in range(256))
