@@ -6,20 +6,24 @@ counts the words that agree in order, so small edits don't hide a notice. Report
 the share of the notice that was found and its span in the text.
 
 Each text is compared with the index while it is read, without a shuffle. The notices are
-a fixed list given by the caller or ``NOTICES``.
+given by the caller, or are ``NOTICES`` and the full texts in ``license_texts``. Marks made
+for machines, SPDX lines and Creative Commons links, name their licence themselves.
 
 Defined results: null and empty texts hold no notice; a notice that occurs again is
-reported again; of notices over the same words the best covered one is reported, the
-longer one of equals.
+reported again; of notices over the same words the one with most words found is reported.
+Notices under 8 words must be there whole, as a single word may name another licence;
+punctuation around words doesn't count.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +47,43 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "all-rights-reserved": "All rights reserved.",
 }
-GRAM, WINDOW, BAND = 3, 2, 8
+
+
+def _short_notices() -> dict[str, list[str]]:
+    """The usual ways to name a licence and its version in a few words."""
+    found = {name: [f"under the {x} license" for x in names] + [f"under {x} license" for x in names] for name, names in {
+        "MIT": ["MIT"], "ISC": ["ISC"], "BSD": ["BSD"], "BSD-2-Clause": ["BSD 2-Clause", "BSD-2-Clause", "Simplified BSD"],
+        "BSD-3-Clause": ["BSD 3-Clause", "BSD-3-Clause", "New BSD", "Modified BSD"], "Zlib": ["zlib"], "BSL-1.0": ["Boost Software"]}.items()}
+    found["Unlicense"] = ["This is free and unencumbered software released into the public domain", "under the Unlicense"]
+    found["CC0-1.0"] = ["CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"]
+    for name, title, versions in [
+            ("GPL", "GNU General Public License", "1 2 3"), ("LGPL", "GNU Lesser General Public License", "2.1 3"),
+            ("LGPL", "GNU Library General Public License", "2"), ("AGPL", "GNU Affero General Public License", "3"),
+            ("Apache", "Apache License", "2.0"), ("MPL", "Mozilla Public License", "1.1 2.0"), ("EPL", "Eclipse Public License", "1.0 2.0"),
+            ("EUPL", "European Union Public Licence", "1.1 1.2"), ("GFDL", "GNU Free Documentation License", "1.2 1.3"), ("Artistic", "Artistic License", "2.0")]:
+        for v in versions.split():
+            full = v if "." in v else f"{v}.0"
+            found[f"{name}-{full}"] = [f"{title} {mark}{x}" for mark in ("", "v", "version ", "v. ") for x in sorted({v, full})]
+        if "GNU" in title:
+            found[f"{name}-header"] = [f"under the terms of the {title} as published by the Free Software Foundation"]
+    for code, title in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+        for v, kind in {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+            titles = {title, title.replace("NoDerivatives", "NoDerivs")}
+            found[f"CC-{code}-{v}"] = [f"Licensed under CC {code} {v}", f"CC {code} {v}", *[f"Creative Commons {t} {v}" for t in sorted(titles)],
+                                       *[f"This work is licensed under a Creative Commons {t} {v} {kind} License." for t in sorted(titles)]]
+    return found
+
+
+def all_notices() -> list[tuple[str, str]]:
+    """Licence names with their notices, short ones and full texts."""
+    texts = [(f"{path.stem}-text", path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    return [*NOTICES.items(), *[(name, text) for name, texts in _short_notices().items() for text in texts], *texts]
+
+
+GRAM, WINDOW, BAND, WHOLE = 3, 2, 8, 8
+MARKS = re.compile(r"SPDX-License-Identifier:[ \t]*(?P<spdx>\(*[A-Za-z0-9.+-]+\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[A-Za-z0-9.+-]+\)*)*)"
+                   r"|creativecommons\.org/licenses/(?P<cc>by(?:-nc)?(?:-sa|-nd)?)/(?P<version>[0-9]\.[0-9])", re.IGNORECASE)
 RESULT = "array<struct<license: string, coverage: double, start: int, end: int>>"
 
 
@@ -55,10 +95,22 @@ def winnowed(grams: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(windows)) + WINDOW - 1 - windows.argmin(axis=1))
 
 
-def notice_index(notices: dict[str, str]) -> tuple[list[str], list[np.ndarray], dict[int, list[tuple[int, int]]], np.ndarray]:
+def notice_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' words without punctuation around them, and how many each text has."""
+    words, counts = batch_words(texts)
+    return word_hashes(pc.ascii_trim(words, characters=".,;:()[]<>\"'*")), counts
+
+
+def marks(text: str) -> list[dict]:
+    """Licences named by SPDX lines and Creative Commons links."""
+    return [{"license": m["spdx"] or f"CC-{m['cc'].upper()}-{m['version']}", "coverage": 1.0, "start": m.start(), "end": m.end()}
+            for m in MARKS.finditer(text)]
+
+
+def notice_index(notices: list[tuple[str, str]]) -> tuple[list[str], list[np.ndarray], dict[int, list[tuple[int, int]]], np.ndarray]:
     """Names, word hashes, the inverted index (gram to notice and place), and the grams that no window may skip."""
-    flat, counts = batch_words(pa.array(list(notices.values()), pa.string()))
-    texts = np.split(word_hashes(flat), np.cumsum(counts)[:-1])
+    flat, counts = notice_words(pa.array([text for _, text in notices], pa.string()))
+    texts = np.split(flat, np.cumsum(counts)[:-1])
     index: dict[int, list[tuple[int, int]]] = {}
     for i, text in enumerate(texts):
         grams = gram_hashes(text, GRAM)
@@ -67,7 +119,7 @@ def notice_index(notices: dict[str, str]) -> tuple[list[str], list[np.ndarray],
             index.setdefault(gram, []).append((i, place))
     # A notice shorter than a window of grams could be passed over by winnowing.
     brief = [gram_hashes(t, GRAM) for t in texts if len(t) < GRAM + WINDOW - 1]
-    return list(notices), texts, index, np.concatenate([np.zeros(0, np.uint64), *brief])
+    return [name for name, _ in notices], texts, index, np.concatenate([np.zeros(0, np.uint64), *brief])
 
 
 def align(notice: np.ndarray, text: np.ndarray, begin: int) -> tuple[int, int, int]:
@@ -97,17 +149,32 @@ def scan(words: np.ndarray, grams: np.ndarray, known: tuple, least_coverage: flo
     """Notices in one text as (notice, coverage, first word, end word)."""
     _, notices, index, brief = known
     places = np.union1d(winnowed(grams), np.flatnonzero(np.isin(grams, brief)))
-    begins = sorted({(i, place - p) for place in places.tolist() for i, p in index.get(int(grams[place]), ())})
+    proposed: dict[int, list[int]] = {}
+    for place in places.tolist():
+        for i, p in index.get(int(grams[place]), ()):
+            proposed.setdefault(i, []).append(place - p)
+    begins = []
+    for i, each in sorted(proposed.items()):
+        each = np.sort(each)
+        # With four of five words in order, at least a tenth as many winnowed runs as words agree.
+        votes = np.searchsorted(each, each + BAND, side="right") - np.searchsorted(each, each - BAND)
+        enough = votes >= (len(notices[i]) / 20 if least_coverage >= 0.8 else 1)
+        begins += [(i, begin) for begin in np.unique(each[enough]).tolist()]
     found, last = [], (-1, 0)
     for i, begin in begins:
         if i == last[0] and begin - last[1] <= BAND:
             continue  # the alignment before covers it
+        size = len(notices[i])
+        least = least_coverage * size if size >= WHOLE else size
+        near = words[max(begin - BAND, 0):max(begin + size + BAND, 0)]
+        if len(near) < least or np.isin(notices[i], near).sum() < least:
+            continue  # too few of its words are there in any order
         last = (i, begin)
         count, start, end = align(notices[i], words, begin)
-        if count >= least_coverage * len(notices[i]):
+        if count >= least:
             found.append((i, count / len(notices[i]), start, end))
     kept: list[tuple[int, float, int, int]] = []
-    for hit in sorted(found, key=lambda h: (-h[1], h[2] - h[3], h[2], h[0])):
+    for hit in sorted(found, key=lambda h: (-round(h[1] * len(notices[h[0]])), -h[1], h[2], h[0])):
         if all(hit[3] <= k[2] or hit[2] >= k[3] for k in kept):
             kept.append(hit)
     return sorted(kept, key=lambda h: h[2])
@@ -116,7 +183,7 @@ def scan(words: np.ndarray, grams: np.ndarray, known: tuple, least_coverage: flo
 def license_notices(spark: SparkSession, text: Column, notices: dict[str, str] | None = None, least_coverage: float = 0.8) -> Column:
     """Notices in a text: array of (license, coverage, start, end), places in code points."""
     ship_package(spark)
-    known = notice_index(notices or NOTICES)
+    known = notice_index(list(notices.items()) if notices else all_notices())
     every = np.array(sorted(known[2]), np.uint64)
 
     @F.arrow_udf(RESULT)
@@ -125,8 +192,8 @@ def license_notices(spark: SparkSession, text: Column, notices: dict[str, str] |
         for texts in batches:
             out: list[list[dict]] = [[] for _ in range(len(texts))]
             for first, stop in row_slices(texts):
-                flat, counts = batch_words(texts.slice(first, stop - first))
-                words, ends = word_hashes(flat), np.cumsum(counts)
+                words, counts = notice_words(texts.slice(first, stop - first))
+                ends = np.cumsum(counts)
                 hits = np.flatnonzero(np.isin(gram_hashes(words, GRAM), every))
                 for doc in np.unique(np.searchsorted(ends, hits, side="right")):
                     own = words[ends[doc] - counts[doc]:ends[doc]]
@@ -135,6 +202,11 @@ def license_notices(spark: SparkSession, text: Column, notices: dict[str, str] |
                         places = [m.span() for m in re.finditer(r"[^ \t-\r]+", texts[first + int(doc)].as_py())]
                         out[first + int(doc)] = [{"license": known[0][i], "coverage": c, "start": places[a][0], "end": places[b - 1][1]}
                                                  for i, c, a, b in found]
+            if not notices:
+                for i in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, "(?i)spdx-license|creativecommons"), False)):
+                    named = marks(texts[int(i)].as_py())
+                    apart = [n for n in out[i] if all(n["end"] <= m["start"] or n["start"] >= m["end"] or n["end"] - n["start"] > m["end"] - m["start"] for m in named)]
+                    out[i] = sorted(apart + named, key=lambda n: n["start"])
             yield pa.array(out, kind)
 
     return search(text)

@@ -241,6 +241,17 @@ def test_license_notice_with_edits(spark):
     assert text[second["start"]:second["end"]] == "All rights reserved." and not any(r["n"] for r in rows[1:])
 
 
+def test_common_licenses_are_told_apart(spark):
+    said = {"Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-NC-ND 3.0": "CC-BY-NC-ND-3.0", "released under the ISC License,": "ISC",
+            "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+            "under the GNU Affero General Public License, version 3": "AGPL-3.0", "the GNU General Public License v2.0": "GPL-2.0",
+            "// SPDX-License-Identifier: MIT OR Apache-2.0": "MIT OR Apache-2.0", "https://creativecommons.org/licenses/by-nc-sa/4.0/": "CC-BY-NC-SA-4.0"}
+    said |= {text: name for name, text in licenses.all_notices() if name.endswith("-text")}
+    df = spark.createDataFrame([(f"{prose('en', 1)}\n{t}\n{prose('en', 2)}", name) for t, name in said.items()], "text string, name string")
+    rows = df.select("name", licenses.license_notices(spark, F.col("text")).alias("n")).collect()
+    assert [(r["name"], [n["license"] for n in r["n"]]) for r in rows if [n["license"] for n in r["n"]] != [r["name"]]] == []
+
+
 def test_table_draws_follow_their_distribution():
     rng, ways = np.random.default_rng(1), pitman_yor._stirling(0.5)
     drawn = pitman_yor.draw_tables(rng, ways, np.full(20_000, 3), np.full(20_000, 2.0), 0.5)
