@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,15 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dugout.functions.names import sanitize_columns
+from dugout.operators.quality import Expectations, validation_findings, verdict_passes
 from dugout.plans import leaderboards, pitch_load, refresh
 from dugout.session import scratch_root
 from dugout.sources import tables as tb
 from dugout.sources.staging import read_staged_csv, stage_csv
 from dugout.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STAGED_BOARDS = [tb.RUNNER_SPEED, tb.FIELDING_OAA, tb.CATCHER_POPTIME, tb.CATCHER_FRAMING]
 
 
@@ -55,6 +59,31 @@ def publish_staged(spark: SparkSession, staged: dict[str, tuple[str, T.StructTyp
     return spark.createDataFrame(results, "table_name string, published boolean, rows bigint")
 
 
+def publish_together(wh: Warehouse, frames: dict[str, DataFrame], expect: Expectations) -> DataFrame:
+    """Publish all tables as one release if every one passes validation; otherwise none changes.
+
+    Returns one row per table: whether it passed, whether the release was
+    published, and the rows and last season that readers find now.
+    """
+    passed = {}
+    for name, frame in frames.items():
+        findings = validation_findings(frame, name, expect).cache()
+        for row in findings.where("severity = 'fail'").collect():
+            log.warning("validation %s %s %s observed=%s", *row[:4])
+        wh.findings[name], passed[name] = findings, verdict_passes(findings)
+    published = all(passed.values())
+    if published:
+        with wh.release():
+            for name, frame in frames.items():
+                wh.replace(frame, name)
+    results = []
+    for name, frame in frames.items():
+        season = expect.season_column(frame.columns)
+        now = wh.read(name).agg(F.count(F.lit(1)), F.max(season)).first() if wh.exists(name) else (0, None)
+        results.append((name, passed[name], published, *now))
+    return wh.spark.createDataFrame(results, "table_name string, passed boolean, published boolean, rows bigint, last_season bigint")
+
+
 def publish_landed_pitches(spark: SparkSession, base_dir: str, wh: Warehouse, table: str = "statcast_pitches") -> None:
     landed = tb.read_table(spark, base_dir, tb.PITCH_EVENTS)
     wh.replace(landed.hint("rebalance", "game_year"), table, partition_by=["game_year"], sanitize=False)
@@ -114,14 +143,17 @@ def weekly_refresh_all(spark: SparkSession, base_dir: str, warehouse: Warehouse
                        strict: bool = False) -> DataFrame:
     """Run every table refresh into one database; report rows, columns, size and verdict per table.
 
+    All tables are released together: if a refresh fails, or a strict one
+    finds its table wanting, every table stays as it was.
     Boards computed from pitches are refreshed where pitches have landed. The
     pitch table is loaded separately (a heavier, manually started job).
     """
     wh = warehouse or Warehouse.fresh(spark)
-    for job in WEEKLY_REFRESHES:
-        job(spark, base_dir, warehouse=wh, strict=strict)
-    if tb.has_table(spark, base_dir, tb.PITCH_EVENTS):
-        leaderboards.computed_boards_refresh(spark, base_dir, warehouse=wh, strict=strict)
+    with wh.release():
+        for job in WEEKLY_REFRESHES:
+            job(spark, base_dir, warehouse=wh, strict=strict)
+        if tb.has_table(spark, base_dir, tb.PITCH_EVENTS):
+            leaderboards.computed_boards_refresh(spark, base_dir, warehouse=wh, strict=strict)
     verdicts = None
     for table, findings in wh.findings.items():
         v = findings.where(F.col("check") == "verdict").select(

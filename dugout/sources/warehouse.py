@@ -4,12 +4,20 @@
 any catalog (the built-in one, a Hive metastore, a lakehouse catalog)
 works. Row counts of a write are captured with an ``Observation`` while the
 write runs, so checking a load never recomputes its input.
+
+A published table is a view of a stored one. Replacing it stores a new table
+beside the old one, then points the view to it, so readers find either all old
+rows or all new ones, and a write that fails changes nothing. ``release`` does
+the same for several tables at once.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +29,12 @@ from dugout.session import scratch_root
 
 log = logging.getLogger(__name__)
 
+# Stored tables are named <table>__v<8 hex digits>; the view's property names the one it shows.
+STORED = re.compile("__v[0-9a-f]{8}$")
+STORED_IN = "stored_in"
+# Database property listing the views that a release has yet to switch.
+UNFINISHED = "unfinished_release"
+
 
 @dataclass
 class WriteReport:
@@ -39,6 +53,7 @@ class Warehouse:
         self.location = location
         self.reports: dict[str, WriteReport] = {}
         self.findings: dict[str, DataFrame] = {}
+        self.waiting: list[dict[str, str]] = []  # the stored tables of the open release, if there is one
         self.ensure()
 
     @classmethod
@@ -49,40 +64,104 @@ class Warehouse:
         return cls(spark, name, f"{base}/{name}.db")
 
     def ensure(self) -> None:
+        """Create the database if it's absent, and finish a release that was interrupted while it switched views."""
         loc = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{loc}")
+        about = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.database}`").where("info_name = 'Properties'").first()
+        left = re.search(rf"\({UNFINISHED},([^)]+)\)", about["info_value"]) if about else None
+        if left:
+            self._switch(dict(pair.split("=") for pair in left[1].split(" ")))
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        return any(table in w for w in self.waiting) or self.spark.catalog.tableExists(f"{self.database}.{table}")
+
+    def stored(self, table: str) -> str:
+        """Name of the stored table that holds a published table's rows."""
+        if any(table in w for w in self.waiting):
+            return self.waiting[0][table]
+        if self.spark.catalog.getTable(f"{self.database}.{table}").tableType != "VIEW":
+            return table
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ('{STORED_IN}')").first()["value"]
 
     def for_session(self, spark: SparkSession) -> "Warehouse":
         """The same database seen from another session (e.g. a streaming batch's)."""
         other = Warehouse.__new__(Warehouse)
         other.spark, other.database, other.location = spark, self.database, self.location
-        other.reports, other.findings = self.reports, self.findings
+        other.reports, other.findings, other.waiting = self.reports, self.findings, self.waiting
         return other
 
     def read(self, table: str) -> DataFrame:
         """Current contents; the file listing is refreshed, since other sessions may have written."""
-        self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        return self.spark.table(self.name(table))
+        stored = self.stored(table)
+        self.spark.catalog.refreshTable(f"{self.database}.{stored}")
+        return self.spark.table(self.name(stored))
 
     def tables(self) -> list[str]:
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database))
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not STORED.search(t.name))
 
     def size_bytes(self, table: str) -> int:
         """Size of the table's files; no rows are read."""
-        self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS NOSCAN")
-        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        stored = self.name(self.stored(table))
+        self.spark.sql(f"ANALYZE TABLE {stored} COMPUTE STATISTICS NOSCAN")
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {stored}")
         return int(about.where("col_name = 'Statistics'").first()["data_type"].split()[0])
 
     def partition_columns(self, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(f"{self.database}.{table}")
+        cols = self.spark.catalog.listColumns(f"{self.database}.{self.stored(table)}")
         return [c.name for c in cols if c.isPartition]
 
+    def _show(self, table: str, stored: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} TBLPROPERTIES ('{STORED_IN}' = '{stored}') "
+                       f"AS SELECT * FROM {self.name(stored)}")
+
+    def _switch(self, stored: dict[str, str]) -> None:
+        """Point each table's view to its new stored table, then drop the old ones.
+
+        The list is noted in the database first, in one step. From then on the
+        release counts: if this stops half-way, opening the database does the rest.
+        """
+        self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES "
+                       f"('{UNFINISHED}' = '{' '.join(f'{t}={s}' for t, s in stored.items())}')")
+        replaced = []
+        for table, new in stored.items():
+            if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+                old = self.stored(table)
+                if old == table:  # a plain table from elsewhere makes room for the view
+                    old = f"{table}__v{uuid.uuid4().hex[:8]}"
+                    self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(old)}")
+                replaced += [old] if old != new else []
+            self._show(table, new)
+        self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES ('{UNFINISHED}' = '')")
+        for old in replaced:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(old)}")
+
+    @contextmanager
+    def release(self) -> Iterator["Warehouse"]:
+        """Tables replaced in this block appear together when it ends; if it fails, all stay as they were.
+
+        Within the block this warehouse reads the new tables, so loads can be checked before
+        anyone sees them. A release within another joins it. Appends and season overwrites of
+        published tables aren't held back.
+        """
+        if self.waiting:
+            yield self
+            return
+        waiting: dict[str, str] = {}
+        self.waiting.append(waiting)
+        try:
+            yield self
+        except BaseException:
+            self.waiting.clear()
+            for stored in waiting.values():
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(stored)}")
+            raise
+        self.waiting.clear()
+        if waiting:
+            self._switch(waiting)
+
     def _observed_write(self, df: DataFrame, table: str, write, partition_col: str | None = None) -> WriteReport:
         obs = Observation(f"write_{table}_{uuid.uuid4().hex[:6]}")
         metrics = [F.count(F.lit(1)).alias("rows")]
@@ -102,25 +181,28 @@ class Warehouse:
         """Replace the table's rows and schema, with warehouse-safe names.
 
         ``fmt`` and ``options`` go to Spark's writer, so a connector can be named and set up.
-        An unpartitioned table keeps its old rows until the new ones are stored, so a
-        failed write leaves it as it was, and it may be replaced by a frame that reads it.
+        The table keeps its old rows until the new ones are stored, so a failed write
+        leaves it as it was, and it may be replaced by a frame that reads it.
         """
         out = sanitize_columns(df) if sanitize else df
-
-        in_place = bool(partition_by) or not self.exists(table) or bool(self.partition_columns(table))
-        target = table if in_place else f"{table}_{uuid.uuid4().hex[:8]}"
+        target = f"{table}__v{uuid.uuid4().hex[:8]}"
 
         def write(frame: DataFrame) -> None:
-            w = frame.write.mode("overwrite").format(fmt).options(**(options or {}))
+            w = frame.write.format(fmt).options(**(options or {}))
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.saveAsTable(self.name(target))
-            if target != table:
-                self.spark.sql(f"DROP TABLE {self.name(table)}")
-                self.spark.sql(f"ALTER TABLE {self.name(target)} RENAME TO {self.name(table)}")
 
         part = partition_by[0] if partition_by and len(partition_by) == 1 else None
-        return self._observed_write(out, table, write, part)
+        report = self._observed_write(out, table, write, part)
+        if self.waiting:
+            before = self.waiting[0].get(table)
+            self.waiting[0][table] = target
+            if before:
+                self.spark.sql(f"DROP TABLE {self.name(before)}")
+        else:
+            self._switch({table: target})
+        return report
 
     def replace_partitions(self, df: DataFrame, table: str, partition_col: str) -> WriteReport:
         """Overwrite only the partitions present in ``df``; all others stay as they were.
@@ -138,7 +220,7 @@ class Warehouse:
         self.spark.conf.set(conf_key, "dynamic")
         try:
             return self._observed_write(
-                fitted, table, lambda frame: frame.write.insertInto(self.name(table), overwrite=True),
+                fitted, table, lambda frame: frame.write.insertInto(self.name(self.stored(table)), overwrite=True),
                 partition_col)
         finally:
             self.spark.conf.set(conf_key, previous)
@@ -149,7 +231,10 @@ class Warehouse:
         new = [f for f in df.schema.fields if f.name not in have]
         if new:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({cols})")
+            stored = self.stored(table)
+            self.spark.sql(f"ALTER TABLE {self.name(stored)} ADD COLUMNS ({cols})")
+            if stored != table and not any(table in w for w in self.waiting):
+                self._show(table, stored)
         given = {f.name: f.dataType for f in df.schema.fields}
 
         def fitted(f: T.StructField) -> Column:
@@ -169,7 +254,7 @@ class Warehouse:
         """Remove whole partitions (used when a replaced season has no rows left)."""
         for v in values:
             literal = "NULL" if v is None else repr(v)
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`{column}` = {literal})")
+            self.spark.sql(f"ALTER TABLE {self.name(self.stored(table))} DROP IF EXISTS PARTITION (`{column}` = {literal})")
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> WriteReport:
         """Append rows, first adding to the table any column it lacks.
@@ -180,7 +265,8 @@ class Warehouse:
         """
         if not self.exists(table):
             return self.replace(df, table, partition_by=partition_by, sanitize=False)
-        return self._observed_write(self._fit(df, table), table, lambda frame: frame.write.insertInto(self.name(table)))
+        return self._observed_write(self._fit(df, table), table,
+                                    lambda frame: frame.write.insertInto(self.name(self.stored(table))))
 
     def copy(self, source: str, target: str, force: bool = False, dry_run: bool = False) -> DataFrame:
         """Copy a table with its partitioning, guarded, and verify the row count.

@@ -1,8 +1,13 @@
 import os
 
+import pytest
+
 from dugout.functions.names import sanitize_columns
 from dugout.plans.leaderboards import batter_exit_velocity_board
-from dugout.plans.publishing import STAGED_BOARDS, publish_staged, stage_tables, weekly_refresh_all
+from dugout.operators.quality import Expectations
+from dugout.plans import publishing
+from dugout.plans.publishing import STAGED_BOARDS, publish_staged, publish_together, stage_tables, weekly_refresh_all
+from dugout.plans.refresh import ValidationFailed
 from dugout.sources import tables as tb
 from dugout.sources.warehouse import Warehouse
 from tests.conftest import data_root
@@ -54,3 +59,27 @@ def test_weekly_refresh_without_pitches_leaves_their_boards_out(spark, tmp_path)
     wh = Warehouse.fresh(spark, prefix="w")
     assert weekly_refresh_all(spark, str(tmp_path), wh).count() == len(wh.tables()) + 1
     assert not COMPUTED & set(wh.tables())
+
+
+def test_strict_failure_of_a_late_table_leaves_all_tables_alone(spark, monkeypatch):
+    base, wh = f"{data_root()}/sf0.01", Warehouse.fresh(spark, prefix="w")
+    monkeypatch.setattr(publishing, "WEEKLY_REFRESHES", publishing.WEEKLY_REFRESHES[4:6])
+    wh.replace(spark.createDataFrame([(1,)], "old long"), "sc_pitcher_arsenal")
+
+    def wanting(*args, **options):
+        raise ValidationFailed("made to fail for the test")
+
+    publishing.WEEKLY_REFRESHES.append(wanting)
+    with pytest.raises(ValidationFailed):
+        weekly_refresh_all(spark, base, wh, strict=True)
+    assert wh.tables() == ["sc_pitcher_arsenal"] and wh.read("sc_pitcher_arsenal").columns == ["old"]
+
+
+def test_tables_published_together_or_not_at_all(spark):
+    wh = Warehouse.fresh(spark, prefix="w")
+    expect = Expectations(expected_seasons=(2020, 2021), min_rows_per_season=1)
+    good = spark.createDataFrame([(1, 2020), (2, 2021), (2, 2021)], "player_id long, season long")
+    got = {r.table_name: r[1:] for r in publish_together(wh, {"a": good, "b": good.where("season = 2020")}, expect).collect()}
+    assert got == {"a": (True, False, 0, None), "b": (False, False, 0, None)}
+    got = {r.table_name: r[1:] for r in publish_together(wh, {"a": good, "b": good}, expect).collect()}
+    assert got == {"a": (True, True, 3, 2021), "b": (True, True, 3, 2021)}

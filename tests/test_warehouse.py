@@ -122,3 +122,59 @@ def test_failed_replacement_keeps_the_old_table(spark, wh):
     assert {r.game_year for r in wh.read("t").collect()} == {2020}
     wh.replace(wh.read("t").withColumn("game_year", F.col("game_year") + 1), "t")
     assert {r.game_year for r in wh.read("t").collect()} == {2021} and wh.tables() == ["t"]
+
+
+def test_failed_replacement_keeps_a_partitioned_table(spark, wh):
+    wh.replace(seasons(spark, [2020, 2021]), "t", partition_by=["game_year"])
+    late = F.when(F.col("game_year") == 2023, F.raise_error(F.lit("lost connection")).cast("long")).otherwise(F.col("v"))
+    with pytest.raises(Exception, match="lost connection"):
+        wh.replace(seasons(spark, [2022, 2023]).withColumn("v", late), "t", partition_by=["game_year"])
+    assert spark.table(f"{wh.database}.t").groupBy("game_year").count().count() == 2
+    wh.append(seasons(spark, [2022]).withColumn("extra", F.lit(1)), "t")
+    assert wh.partition_columns("t") == ["game_year"]
+    assert spark.table(f"{wh.database}.t").where("extra = 1").count() == 3
+
+
+def test_release_shows_all_tables_or_none(spark, wh):
+    for t in ("a", "b"):
+        wh.replace(seasons(spark, [2020]), t)
+    with pytest.raises(RuntimeError), wh.release():
+        wh.replace(seasons(spark, [2021]), "a")
+        wh.replace(seasons(spark, [2021]), "c")
+        assert wh.read("a").first().game_year == 2021 and spark.table(f"{wh.database}.a").first().game_year == 2020
+        raise RuntimeError("second table failed")
+    assert wh.tables() == ["a", "b"] and wh.read("a").first().game_year == 2020
+    with wh.release():
+        for t in ("a", "b", "c", "c"):
+            wh.replace(seasons(spark, [2022]), t)
+        assert wh.post_load_check("c").first().ok and not spark.catalog.tableExists(f"{wh.database}.c")
+    assert [spark.table(f"{wh.database}.{t}").first().game_year for t in "abc"] == [2022] * 3
+    assert len(spark.catalog.listTables(wh.database)) == 6
+
+
+def test_interrupted_release_is_finished_on_opening(spark, wh, monkeypatch):
+    for t in ("a", "b"):
+        wh.replace(seasons(spark, [2020]), t)
+    show = Warehouse._show
+
+    def stop_at_b(self, table, stored):
+        if table == "b":
+            raise KeyboardInterrupt
+        show(self, table, stored)
+
+    monkeypatch.setattr(Warehouse, "_show", stop_at_b)
+    with pytest.raises(KeyboardInterrupt), wh.release():
+        for t in ("a", "b"):
+            wh.replace(seasons(spark, [2021]), t)
+    monkeypatch.undo()
+    assert spark.table(f"{wh.database}.b").first().game_year == 2020
+    again = Warehouse(spark, wh.database)
+    assert [again.read(t).first().game_year for t in "ab"] == [2021, 2021]
+
+
+def test_plain_table_is_taken_over(spark, wh):
+    seasons(spark, [2020]).write.saveAsTable(wh.name("t"))
+    assert wh.read("t").count() == 3
+    wh.append(seasons(spark, [2020]), "t")
+    wh.replace(wh.read("t").withColumn("game_year", F.lit(2021)), "t")
+    assert wh.read("t").where("game_year = 2021").count() == 6 and wh.tables() == ["t"]
