@@ -166,13 +166,13 @@ class Warehouse:
         obs = Observation(f"write_{table}_{uuid.uuid4().hex[:6]}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if partition_col:
-            # The partition values written; bounded by the number of partitions.
-            metrics.append(F.collect_set(F.col(partition_col)).alias("partitions"))
+            # The partition values written, null included; bounded by the number of partitions.
+            metrics.append(F.collect_set(F.struct(F.col(partition_col))).alias("partitions"))
         observed = df.observe(obs, *metrics)
         write(observed)
         got = obs.get
         report = WriteReport(table, int(got["rows"]), list(df.columns),
-                             list(got["partitions"]) if partition_col else None)
+                             [value for (value,) in got["partitions"]] if partition_col else None)
         self.reports[table] = report
         return report
 
