@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout.functions.names import sanitize_columns
+from dugout.operators.compare import checksum
 from dugout.session import scratch_root
 
 log = logging.getLogger(__name__)
@@ -269,29 +270,30 @@ class Warehouse:
                                     lambda frame: frame.write.insertInto(self.name(self.stored(table))))
 
     def copy(self, source: str, target: str, force: bool = False, dry_run: bool = False) -> DataFrame:
-        """Copy a table with its partitioning, guarded, and verify the row count.
+        """Copy a table with its partitioning, guarded, and verify every value.
 
         Refuses an absent source and a copy onto itself. Writes nothing when
-        the target exists without ``force`` or on a dry run. Raises when the
-        copied row count differs from the source's.
+        the target exists without ``force`` or on a dry run. The copy shows
+        only if its row count and the checksum of all its rows equal the
+        source's; otherwise this raises and the target stays as it was.
         """
         if source == target:
             raise ValueError("refusing to copy a table onto itself")
         if not self.exists(source):
             raise ValueError(f"source table {source} does not exist")
         src = self.read(source)
-        source_rows = src.count()
-        target_exists = self.exists(target)
-        if dry_run or (target_exists and not force):
+        if dry_run or (self.exists(target) and not force):
             action = "dry_run" if dry_run else "skipped_exists"
-            target_rows = self.read(target).count() if target_exists else 0
+            source_rows, target_rows = src.count(), self.read(target).count() if self.exists(target) else 0
         else:
-            parts = self.partition_columns(source)
-            report = self.replace(src, target, partition_by=parts or None, sanitize=False)
-            target_rows = self.read(target).count()
-            if target_rows != source_rows or report.rows_expected != source_rows:
-                raise RuntimeError(f"copy of {source} to {target}: {source_rows} rows became {target_rows}")
-            action = "copied"
+            wanted = src.agg(*checksum(src)).first()
+            with self.release():
+                self.replace(src, target, partition_by=self.partition_columns(source) or None, sanitize=False)
+                written = self.read(target)
+                found = written.agg(*checksum(written)).first()
+                if found != wanted:
+                    raise RuntimeError(f"copy of {source} to {target} differs: {wanted.rows} rows became {found.rows}, or values changed")
+            source_rows, target_rows, action = wanted.rows, found.rows, "copied"
         return self.spark.createDataFrame(
             [(source_rows, target_rows, action)], "source_rows bigint, target_rows bigint, action string")
 

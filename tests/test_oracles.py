@@ -2,9 +2,15 @@
 
 import pytest
 
-from dugout.plans import appearances as pa, checks, leaderboards as lb, pitch_reports as pr, players, refresh
+from dugout.plans import appearances as pa, checks, game_reports as gr, leaderboards as lb, pitch_reports as pr, players, refresh
 from tests.oracle import differences, duckdb_views
 
+
+
+def incomplete_games(spark, base):
+    return gr.incomplete_games(pr.cleaned_pitches(spark, base, by_game=True))
+
+
 CASES = [
     (pr.game_final_scores, pr.GAME_FINAL_SCORES_SQL),
     (pr.team_season_results, pr.TEAM_SEASON_RESULTS_SQL),
@@ -60,6 +66,11 @@ CASES = [
     (lb.batted_ball_profile, lb.BATTED_BALL_PROFILE_SQL),
     (lb.bat_tracking_board, lb.BAT_TRACKING_BOARD_SQL),
     (lb.platoon_splits, lb.PLATOON_SPLITS_SQL),
+    (gr.qualified_players, gr.QUALIFIED_PLAYERS_SQL),
+    (gr.player_club_stints, gr.PLAYER_CLUB_STINTS_SQL),
+    (gr.pregame_matchups, gr.PREGAME_MATCHUPS_SQL),
+    (gr.expected_hits_board, gr.EXPECTED_HITS_BOARD_SQL),
+    (incomplete_games, gr.INCOMPLETE_GAMES_SQL),
 ]
 
 
