@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dugout.functions.ids import DECIMAL_TEXT
+
 # Pitch columns published as text (dates as yyyy-MM-dd).
 PITCH_TEXT_COLUMNS = [
     "sv_id", "game_date", "des", "description",
@@ -64,7 +66,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def numbers_from_text(df: DataFrame) -> DataFrame:
     """Listed pitch columns that landed as text become doubles; text that is no number becomes null."""
     text = [f.name for f in df.schema.fields if f.name in PITCH_NUMBER_COLUMNS and isinstance(f.dataType, T.StringType)]
-    return df.withColumns({c: q(c).try_cast("double") for c in text})
+    return df.withColumns({c: F.when(q(c).rlike(DECIMAL_TEXT), q(c).try_cast("double")) for c in text})
 
 
 def is_missing(c: str, dtype: T.DataType) -> Column:

@@ -7,18 +7,20 @@ player and season (and pitcher hand for the splits): Spark's partial
 aggregation reduces each task's rows before the shuffle, so a player or
 season holding a large share of all pitches is no harder than a small one,
 and the shuffle carries one partial row per key and task. Minimums (batted
-balls, swings) are parameters, as the upstream boards take them.
+balls, swings, or "qualified") are parameters, as the upstream boards take them.
 ``computed_boards_refresh`` validates and publishes the boards as tables.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.pitches import in_window
+from dugout.plans.game_reports import qualified_players
 from dugout.plans.models import ON_BASE_EVENTS
 from dugout.operators.quality import Expectations
 from dugout.plans.pitch_reports import cleaned_pitches, pct
@@ -40,6 +42,17 @@ BAT_TRACKING_WINDOW = ((3, 20), (11, 5))
 BATTED_BALL_TYPES = ["ground_ball", "line_drive", "fly_ball", "popup"]
 
 
+QUALIFIED = "qualified"
+
+
+def _with_minimum(spark: SparkSession, base_dir: str, board: Callable[[int], DataFrame], role: str, minimum: int | str) -> DataFrame:
+    """A board with a fixed minimum, or of the players who qualify by plate appearances per game of their club."""
+    if minimum != QUALIFIED:
+        return board(minimum)
+    players = qualified_players(spark, base_dir).where(F.col("qualified") & (F.col("role") == role))
+    return board(1).join(players.select("game_year", "player_id"), ["game_year", "player_id"], "left_semi")
+
+
 def _exit_velocity_board(pitches: DataFrame, role: str, min_bbe: int) -> DataFrame:
     batted = pitches.where(
         (F.col("type") == "X") & F.col("launch_speed").isNotNull() & F.col("game_year").isNotNull())
@@ -60,28 +73,28 @@ def _exit_velocity_board(pitches: DataFrame, role: str, min_bbe: int) -> DataFra
     )
 
 
-def batter_exit_velocity_board(spark: SparkSession, base_dir: str, min_bbe: int = 50) -> DataFrame:
+def batter_exit_velocity_board(spark: SparkSession, base_dir: str, min_bbe: int | str = 50) -> DataFrame:
     """Per batter season: batted balls with a measured exit velocity and their quality.
 
     ``bbe`` counts balls in play (type X) with a launch speed; hard-hit and
     sweet-spot shares are percentages of them. Batters under ``min_bbe`` are
-    left out.
+    left out; with ``"qualified"``, those without enough plate appearances for their club's games.
     """
-    return _exit_velocity_board(cleaned_pitches(spark, base_dir), "batter", min_bbe)
+    return _with_minimum(spark, base_dir, partial(_exit_velocity_board, cleaned_pitches(spark, base_dir), "batter"), "batter", min_bbe)
 
 
-def pitcher_exit_velocity_board(spark: SparkSession, base_dir: str, min_bbe: int = 50) -> DataFrame:
+def pitcher_exit_velocity_board(spark: SparkSession, base_dir: str, min_bbe: int | str = 50) -> DataFrame:
     """Per pitcher season: the same measures for batted balls allowed."""
-    return _exit_velocity_board(cleaned_pitches(spark, base_dir), "pitcher", min_bbe)
+    return _with_minimum(spark, base_dir, partial(_exit_velocity_board, cleaned_pitches(spark, base_dir), "pitcher"), "pitcher", min_bbe)
 
 
-def batted_ball_profile(spark: SparkSession, base_dir: str, min_bbe: int = 1) -> DataFrame:
+def batted_ball_profile(spark: SparkSession, base_dir: str, min_bbe: int | str = 1) -> DataFrame:
     """Per batter season: shares of ground balls, line drives, fly balls and pop-ups.
 
     Counts balls in play with a batted-ball type; ``avg_launch_angle`` is over
     those with a measured angle.
     """
-    return _batted_ball_profile(cleaned_pitches(spark, base_dir), min_bbe)
+    return _with_minimum(spark, base_dir, partial(_batted_ball_profile, cleaned_pitches(spark, base_dir)), "batter", min_bbe)
 
 
 def _batted_ball_profile(pitches: DataFrame, min_bbe: int) -> DataFrame:
@@ -95,14 +108,14 @@ def _batted_ball_profile(pitches: DataFrame, min_bbe: int) -> DataFrame:
     return agg.where(F.col("bbe") >= min_bbe).select("game_year", "player_id", "bbe", *shares, "avg_launch_angle")
 
 
-def bat_tracking_board(spark: SparkSession, base_dir: str, min_swings: int = 1) -> DataFrame:
+def bat_tracking_board(spark: SparkSession, base_dir: str, min_swings: int | str = 1) -> DataFrame:
     """Per batter season from 2024: tracked swings, bat speed and swing length.
 
     Only pitches of the bat-tracking window (Mar 20 to Nov 5) with a measured
     bat speed count as swings. ``avg_attack_angle`` is null for seasons
     without attack angles.
     """
-    return _bat_tracking_board(cleaned_pitches(spark, base_dir), min_swings)
+    return _with_minimum(spark, base_dir, partial(_bat_tracking_board, cleaned_pitches(spark, base_dir)), "batter", min_swings)
 
 
 def _bat_tracking_board(pitches: DataFrame, min_swings: int) -> DataFrame:

@@ -85,6 +85,11 @@ def _in_range(df: DataFrame, start: int, end: int, col: str = "season") -> DataF
     return filter_seasons(df, start, end, col)
 
 
+def at_least(df: DataFrame, column: str, minimum: int | None) -> DataFrame:
+    """Rows with ``minimum`` or more in a playing-time column; without a minimum, all rows."""
+    return df if minimum is None else df.where(F.col(column) >= minimum)
+
+
 # --------------------------------------------------------------------------
 # Season statistics (stats provider)
 # --------------------------------------------------------------------------
@@ -181,13 +186,14 @@ EXPECTED_BOARDS = {"batter": "sc_batter_expected", "pitcher": "sc_pitcher_expect
 
 
 def expected_stats_refresh(spark: SparkSession, base_dir: str, start: int = START_SEASON, end: int = END_SEASON,
-                           warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
+                           warehouse: Warehouse | None = None, strict: bool = False, min_pa: int | None = None) -> DataFrame:
     """The expected-statistics boards as two tables; an empty board leaves its table alone.
 
+    ``min_pa`` leaves out players with fewer plate appearances.
     Returns the rows of both published tables with a ``board`` column.
     """
     wh = warehouse or Warehouse.fresh(spark)
-    boards = _in_range(tb.read_table(spark, base_dir, tb.EXPECTED_STATS), start, end)
+    boards = at_least(_in_range(tb.read_table(spark, base_dir, tb.EXPECTED_STATS), start, end), "pa", min_pa)
     expect = Expectations(expected_seasons=(start, end))
     out = None
     for board, table in EXPECTED_BOARDS.items():
@@ -204,13 +210,13 @@ def expected_stats_refresh(spark: SparkSession, base_dir: str, start: int = STAR
 
 
 def pitch_arsenal_refresh(spark: SparkSession, base_dir: str, start: int = START_SEASON, end: int = END_SEASON,
-                          warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
-    """Per-pitch-type results, published as ``sc_pitcher_arsenal``.
+                          warehouse: Warehouse | None = None, strict: bool = False, min_pa: int | None = None) -> DataFrame:
+    """Per-pitch-type results, published as ``sc_pitcher_arsenal``; ``min_pa`` applies to each pitch type.
 
     Several pitch types of one pitcher season count as repeats of the
     (player, season) key; that is reported, never removed.
     """
-    frame = _in_range(tb.read_table(spark, base_dir, tb.PITCH_ARSENAL), start, end)
+    frame = at_least(_in_range(tb.read_table(spark, base_dir, tb.PITCH_ARSENAL), start, end), "pa", min_pa)
     return publish(spark, frame, "sc_pitcher_arsenal", Expectations(expected_seasons=(start, end)),
                    warehouse, strict).published
 
@@ -224,11 +230,14 @@ def runner_speed_frame(spark: SparkSession, base_dir: str, start: int = START_SE
 
 
 def runner_speed_refresh(spark: SparkSession, base_dir: str, start: int = START_SEASON, end: int = END_SEASON,
-                         warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
-    """Sprint speed per runner season with integer IDs, published as ``sprint_speed``."""
+                         warehouse: Warehouse | None = None, strict: bool = False, min_runs: int | None = None) -> DataFrame:
+    """Sprint speed per runner season with integer IDs, published as ``sprint_speed``.
+
+    ``min_runs`` leaves out runners with fewer competitive runs.
+    """
     expect = Expectations(expected_seasons=(start, end), required_columns=("player_id", "season", "sprint_speed"))
-    return publish(spark, runner_speed_frame(spark, base_dir, start, end), "sprint_speed", expect,
-                   warehouse, strict).published
+    frame = at_least(runner_speed_frame(spark, base_dir, start, end), "competitive_runs", min_runs)
+    return publish(spark, frame, "sprint_speed", expect, warehouse, strict).published
 
 
 def fielding_frame(spark: SparkSession, base_dir: str, start: int | None = FIRST_OAA_SEASON,
@@ -264,20 +273,24 @@ def team_fielding_refresh(spark: SparkSession, base_dir: str, warehouse: Warehou
     return publish(spark, team_fielding_frame(spark, base_dir), "oaa_team", expect, warehouse, strict).published
 
 
-def catcher_frame(spark: SparkSession, base_dir: str, start: int = START_SEASON, end: int = END_SEASON) -> DataFrame:
-    pop = tb.read_table(spark, base_dir, tb.CATCHER_POPTIME)
+def catcher_frame(spark: SparkSession, base_dir: str, start: int = START_SEASON, end: int = END_SEASON,
+                  min_throws: int | None = None, min_called: int | None = None) -> DataFrame:
+    """Pop time merged with framing; minimums of throws to second base and of called pitches apply before the merge."""
+    pop = at_least(tb.read_table(spark, base_dir, tb.CATCHER_POPTIME), "pop_2b_sba_count", min_throws)
     if "entity_id" in pop.columns and "player_id" not in pop.columns:
         pop = pop.withColumnRenamed("entity_id", "player_id")
     pop = clean_player_ids(_in_range(pop, start, end))
-    fr = clean_player_ids(_in_range(tb.read_table(spark, base_dir, tb.CATCHER_FRAMING), start, end))
+    fr = at_least(tb.read_table(spark, base_dir, tb.CATCHER_FRAMING), "n_called_pitches", min_called)
+    fr = clean_player_ids(_in_range(fr, start, end))
     return merge_catchers(pop, fr, poptime_empty=pop.isEmpty(), framing_empty=fr.isEmpty())
 
 
 def catcher_refresh(spark: SparkSession, base_dir: str, start: int = START_SEASON, end: int = END_SEASON,
-                    warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
+                    warehouse: Warehouse | None = None, strict: bool = False, min_throws: int | None = None,
+                    min_called: int | None = None) -> DataFrame:
     """Pop time and framing per catcher season, published as ``catcher``."""
     expect = Expectations(expected_seasons=(start, end), required_columns=("player_id", "season"))
-    return publish(spark, catcher_frame(spark, base_dir, start, end), "catcher", expect, warehouse, strict).published
+    return publish(spark, catcher_frame(spark, base_dir, start, end, min_throws, min_called), "catcher", expect, warehouse, strict).published
 
 
 # --------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from urllib.parse import urlparse
@@ -71,10 +72,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str | None = None)
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes when the caller names none.
 
-    Uses the session's warehouse directory, which on a cluster lives on the
-    shared file system.
+    Uses the session's warehouse directory, which on a cluster must lie on the
+    shared file system: Spark's default, a folder of the machine that started the
+    session, is refused there.
     """
     root = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and urlparse(root).path.rstrip("/") == f"{os.getcwd()}/spark-warehouse":
+        raise ValueError("set spark.sql.warehouse.dir to a folder every executor can reach")
     if root.startswith("file:"):
         root = "file:///" + root[len("file:"):].lstrip("/")
     return root.rstrip("/")
@@ -90,7 +94,6 @@ def ship_package(spark: SparkSession, package: str = "dugout") -> None:
     fetchers); shipped once per application.
     """
     import importlib
-    import os
     import shutil
 
     sc = spark.sparkContext

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dugout.operators.drift import union_drifting
+from dugout.session import ship_package
 
 # Landed tables by name. Each is one Parquet dataset ``<base>/<name>.parquet``.
 PITCH_EVENTS = "pitch_events"
@@ -57,19 +64,41 @@ def has_table(spark: SparkSession, base_dir: str, name: str) -> bool:
         return False
 
 
+def file_schemas(paths: DataFrame) -> DataFrame:
+    """The schema of each Parquet file in ``path`` as text, read from the files' footers in tasks.
+
+    Null where the file system is one that only Spark can read.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schemas = []
+            for path in batch["path"].to_pylist():
+                try:
+                    fs, name = pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+                except (ValueError, OSError):
+                    schemas.append(None)
+                else:
+                    schemas.append(", ".join(f"{f.name}:{f.type}" for f in pq.read_schema(name, filesystem=fs)))
+            yield batch.append_column("schema", pa.array(schemas, pa.string()))
+
+    ship_package(paths.sparkSession)
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism).mapInArrow(read, f"{paths.schema.simpleString()[7:-1]}, schema:string")
+
+
 def read_drifting_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All Parquet datasets of a folder as one table, though their columns and types differ.
 
-    Only the names of the files are listed first, then one footer of each
-    dataset is read. Datasets of one schema are scanned together; those with
-    the most columns come first and set the column order.
+    One job lists the files and reads a footer of each dataset. Datasets of one
+    schema are scanned together; those with the most columns come first and set the column order.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
         "pathGlobFilter", "*.parquet").load(folder)
     below = F.regexp_extract("path", r"^(.*/[^/]+\.parquet)/[^/]+$", 1)
-    names = files.select(F.when(below != "", below).otherwise(F.col("path")).alias("path")).distinct().orderBy("path")
+    datasets = files.groupBy(F.when(below != "", below).otherwise(F.col("path")).alias("dataset")).agg(F.min("path").alias("path"))
     by_schema: dict[str, list[str]] = {}
-    for row in names.collect():
-        by_schema.setdefault(spark.read.parquet(row["path"]).schema.json(), []).append(row["path"])
+    for row in sorted(file_schemas(datasets).collect()):
+        schema = row["schema"] or spark.read.parquet(row["dataset"]).schema.json()
+        by_schema.setdefault(schema, []).append(row["dataset"])
     frames = [with_session_timestamps(spark.read.parquet(*paths)) for paths in by_schema.values()]
     return union_drifting(sorted(frames, key=lambda f: -len(f.columns)))

@@ -8,11 +8,21 @@ from dugout.sources.tables import read_drifting_folder
 
 
 def test_folder_of_differing_files_reads_as_one_table(spark, tmp_path):
-    spark.createDataFrame([(1, "2.5"), (2, "null")], "game_pk bigint, zone string").write.parquet(f"{tmp_path}/a.parquet")
+    spark.createDataFrame([(1, "2.5"), (2, "null"), (4, "12d"), (5, "7f")], "game_pk bigint, zone string").write.parquet(f"{tmp_path}/a.parquet")
     spark.createDataFrame([(3, 4.0, 7)], "game_pk bigint, zone double, extra int").write.parquet(f"{tmp_path}/b.parquet")
     got = numbers_from_text(read_drifting_folder(spark, str(tmp_path)))
     assert got.columns == ["game_pk", "zone", "extra"]
-    assert sorted(tuple(r) for r in got.collect()) == [(1, 2.5, None), (2, None, None), (3, 4.0, 7)]
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2.5, None), (2, None, None), (3, 4.0, 7), (4, None, None), (5, None, None)]
+
+
+def test_folder_schemas_are_read_in_one_job(spark, tmp_path, monkeypatch):
+    for i in range(12):
+        spark.createDataFrame([(i, i)], f"game_pk long, c{i % 2} long").coalesce(1).write.parquet(f"{tmp_path}/f{i}.parquet")
+    reads = []
+    reader = type(spark.read)
+    parquet = reader.parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths, **options: reads.append(len(paths)) or parquet(self, *paths, **options))
+    assert read_drifting_folder(spark, str(tmp_path)).count() == 12 and reads == [6, 6]
 
 
 def test_names_differing_only_in_case_are_validated(spark):

@@ -47,3 +47,18 @@ def test_daily_counts_survive_restart(spark, tmp_path):
         games=("game_pk", "nunique"), last_landed=("fetched_at", "max")).reset_index()
     assert list(got.pitches) == list(want.pitches) and list(got.games) == list(want.games)
     assert list(pd.to_datetime(got.last_landed)) == list(pd.to_datetime(want.last_landed))
+
+
+def test_batch_reads_only_the_seasons_of_its_games(spark, tmp_path, monkeypatch):
+    wh, landing, ckpt = Warehouse.fresh(spark, prefix="s"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    rows = [(1, 1, 1, 2015, 1), (2, 1, 1, None, 2), (3, 1, 1, 2018, 3), (4, 1, 1, 2020, 4)]
+    schema = "game_pk long, at_bat_number long, pitch_number long, game_year long, landing_seq long"
+    late = [(4, 1, 1, 2020, 5), (4, 1, 2, 2020, 6), (2, 1, 1, 2016, 7), (1, 1, 2, 2015, 8)]
+    compared = []
+    in_seasons = ps.in_seasons
+    monkeypatch.setattr(ps, "in_seasons", lambda seasons: compared.append(set(seasons)) or in_seasons(seasons))
+    for i, part in enumerate((rows, late)):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{landing}/landing_{i}")
+        ps.ingest_pitch_stream(ps.pitch_file_stream(spark, f"{landing}/*", spark.createDataFrame(rows, schema).schema), wh, ckpt).awaitTermination()
+    assert compared == [{2015, None, 2020}]
+    assert sorted(r.landing_seq for r in wh.read(ps.PITCH_STREAM_TABLE).collect()) == [1, 2, 3, 4, 6, 8]
