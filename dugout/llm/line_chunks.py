@@ -11,7 +11,7 @@ and to be put together again.
 
 Defined results: null texts stay null, passages too short for a chunk are left alone;
 of a passage that repeats into itself the first chunk stays; rows equal in doc_id and
-text are one document, so they lose nothing to each other.
+text are one document, so they lose nothing to each other. All columns of the input stay.
 """
 
 from __future__ import annotations
@@ -117,13 +117,14 @@ def repeated_chunks(docs: DataFrame, least_chars: int = 100) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, least_chars: int = 100) -> DataFrame:
     """Documents with repeated chunks taken out of ``text``, and ``chunks_removed``."""
     ship_package(docs.sparkSession)
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    kept = [c for c in docs.columns if c != "chunks_removed"]
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("doc"), "doc_id", "text", F.xxhash64("text").alias("_text_hash"))
     gone = repeated_chunks(keyed.select("doc_id", "text", "_text_hash"), least_chars) \
-        .select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash"), F.col("spans").alias("_spans"))
+        .select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash"), "spans")
     joined = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    return joined.withColumn("text", without_lines(F.col("text"), F.col("_spans"))) \
-        .withColumn("chunks_removed", F.coalesce(F.size("_spans"), F.lit(0))) \
-        .select(*[c for c in docs.columns if c != "chunks_removed"], "chunks_removed")
+    cleaned = joined.withColumn("text", without_lines(F.col("text"), F.col("spans")))
+    return cleaned.select(*[F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in kept],
+                          F.coalesce(F.size("spans"), F.lit(0)).alias("chunks_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -145,13 +145,17 @@ def close_fingerprints(spark: SparkSession, prints: DataFrame, distance: int = 3
     return links.distinct()
 
 
+def _component_roots(spark: SparkSession, first: DataFrame, distance: int) -> DataFrame:
+    """Distinct fingerprints (with their other columns) and ``root``, alike for all that near fingerprints connect."""
+    roots = connected_components(close_fingerprints(spark, first.select("fingerprint"), distance))
+    return first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """One row per document: doc_id, fingerprint (long), component_id (smallest doc_id of its group)."""
     marked = materialize(docs.select("doc_id", simhash(spark, F.col("text"), shingle_words).alias("fingerprint")), "simhash")
     first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(close_fingerprints(spark, first.select("fingerprint"), distance))
-    rooted = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
-        .withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _component_roots(spark, first, distance)
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return marked.join(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint") \
         .select("doc_id", "fingerprint", "component_id")
@@ -163,12 +167,16 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicate_groups(spark, docs).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def keep_first_of_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Documents without near duplicates before them: of each group the one with the smallest doc_id.
+def keep_first_of_group(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """Of each group of near duplicates the document with the smallest doc_id, then the smallest hash of its text.
 
-    Rows that repeat a doc_id count once. Rows without a doc_id can't be told apart and all stay.
+    Rows without a doc_id come last in their group. Different texts under one doc_id are
+    documents of their own, so none is lost to another; of repeated rows one stays.
     """
-    groups = near_duplicate_groups(spark, docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    marked = materialize(docs.select(order.alias("place"), simhash(spark, F.col("text"), shingle_words).alias("fingerprint")), "simhash")
+    rooted = _component_roots(spark, marked.groupBy("fingerprint").agg(F.min("place").alias("place")), distance)
+    first = rooted.groupBy("root").agg(F.min("place").alias("first")).select("first")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), order.alias("place"))
+    kept = rows.join(first, F.col("place").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["place"])
+    return kept.select(*[F.col(f"doc.`{c}`") for c in docs.columns])
