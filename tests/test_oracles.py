@@ -2,7 +2,7 @@
 
 import pytest
 
-from dugout.plans import appearances as pa, checks, game_reports as gr, leaderboards as lb, pitch_reports as pr, players, refresh
+from dugout.plans import appearances as pa, checks, comparables, game_reports as gr, leaderboards as lb, pitch_reports as pr, players, refresh
 from tests.oracle import differences, duckdb_views
 
 
@@ -11,6 +11,10 @@ def incomplete_games(spark, base):
     return gr.incomplete_games(pr.cleaned_pitches(spark, base, by_game=True))
 
 
+def similar_distances(spark, base):
+    return comparables.similar_batter_seasons(spark, base).select("idfg", "season", "rank", "distance")
+
+
 CASES = [
     (pr.game_final_scores, pr.GAME_FINAL_SCORES_SQL),
     (pr.team_season_results, pr.TEAM_SEASON_RESULTS_SQL),
@@ -70,6 +74,7 @@ CASES = [
     (gr.player_club_stints, gr.PLAYER_CLUB_STINTS_SQL),
     (gr.pregame_matchups, gr.PREGAME_MATCHUPS_SQL),
     (gr.expected_hits_board, gr.EXPECTED_HITS_BOARD_SQL),
+    (similar_distances, comparables.SIMILAR_DISTANCES_SQL),
     (incomplete_games, gr.INCOMPLETE_GAMES_SQL),
 ]
 
