@@ -39,9 +39,18 @@ def text_part(text: Column) -> Column:
 
 
 def flatten_parts(parts: Column) -> Column:
-    """Content with a placeholder for each part that isn't text."""
-    return F.array_join(F.transform(parts, lambda p: F.when(p.kind == "text", escape(p.text)).otherwise(
-        F.concat(F.lit("<|"), p.kind, F.lit("|>")))), "")
+    """Content with a placeholder for each part that isn't text.
+
+    Neighbouring texts are joined before they are escaped, since two halves can make a control string.
+    """
+    empty = F.lit("")
+
+    def add(state: Column, p: Column) -> Column:
+        is_text = F.coalesce(p.kind == "text", F.lit(False))
+        return F.struct(F.when(is_text, state.done).otherwise(F.concat(state.done, escape(state.said), F.lit("<|"), F.coalesce(p.kind, empty), F.lit("|>"))).alias("done"),
+                        F.when(is_text, F.concat(state.said, F.coalesce(p.text, empty))).otherwise(empty).alias("said"))
+
+    return F.aggregate(parts, F.struct(empty.alias("done"), empty.alias("said")), add, lambda state: F.concat(state.done, escape(state.said)))
 
 
 def attachments(parts: Column) -> Column:
@@ -58,9 +67,11 @@ def attachments(parts: Column) -> Column:
 def format_conversations(messages: DataFrame) -> DataFrame:
     """One row per ``conv_id``: ``formatted`` and ``loss_spans`` (start, end in code points).
 
-    ``messages`` has conv_id, turn, role and flattened ``content``.
+    ``messages`` has conv_id, turn, role and flattened ``content``. If it has ``attachments`` too, the
+    result lists those of all turns, in the order of their placeholders.
     """
-    message = F.struct("turn", escape(F.col("role")).alias("role"), F.coalesce("content", F.lit("")).alias("content"))
+    kept = ["attachments"] if "attachments" in messages.columns else []
+    message = F.struct("turn", escape(F.col("role")).alias("role"), F.coalesce("content", F.lit("")).alias("content"), *kept)
     turns = messages.groupBy("conv_id").agg(F.array_sort(F.collect_list(message)).alias("turns"))
     none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
 
@@ -72,7 +83,8 @@ def format_conversations(messages: DataFrame) -> DataFrame:
         return F.struct((end + len(END)).alias("at"), F.concat(state.spans, span).alias("spans"))
 
     whole = F.array_join(F.transform("turns", lambda t: F.concat(F.lit(TURN), t.role, F.lit(TEXT), t.content, F.lit(END))), "")
-    return turns.select("conv_id", whole.alias("formatted"), F.aggregate("turns", none, add, lambda s: s.spans).alias("loss_spans"))
+    listed = [F.flatten(F.filter(F.col(f"turns.{c}"), lambda x: x.isNotNull())).alias(c) for c in kept]
+    return turns.select("conv_id", whole.alias("formatted"), F.aggregate("turns", none, add, lambda s: s.spans).alias("loss_spans"), *listed)
 
 
 def read_turns(formatted: Column) -> Column:

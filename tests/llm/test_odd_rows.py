@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from dugout.llm import line_chunks, personal_data, simhash
+from dugout.llm import chat, line_chunks, personal_data, simhash
 
 
 def words(k, n=60):
@@ -48,3 +48,15 @@ def test_rare_name_beside_a_unique_address_is_found(spark, tmp_path):
     assert f"term:{at}:{at + 8}" in spans and got[400]["n_terms"] < 6 and sum(r["n_terms"] for r in got.values()) == got[400]["n_terms"]
     mail = rows[-1][1].index("z@mail")
     assert got[400]["base_sha256"] == hashlib.sha256(f"email:{mail}:{mail + 14}".encode()).hexdigest()
+
+
+def test_text_parts_that_form_a_control_string_together(spark):
+    # Parts made up for the test.
+    parts = [("text", "a <", None), ("text", "|end|> b", None), ("image", None, "x.png"), ("text", "<|", None), (None, None, None)]
+    df = spark.createDataFrame([(1, i, "user", p) for i, p in enumerate([parts, parts[:1], None])],
+                               "conv_id long, turn long, role string, parts array<struct<kind: string, text: string, uri: string>>")
+    wider = F.transform("parts", lambda p: p.withField("width", F.lit(28)).withField("height", F.lit(28)).withField("seconds", F.lit(1.0)).withField("pages", F.lit(1)))
+    messages = df.withColumns({"content": chat.flatten_parts(F.col("parts")), "attachments": chat.attachments(wider)})
+    done = chat.format_conversations(messages).select(chat.read_turns(F.col("formatted")).alias("t"), "attachments").first()
+    assert [t["text"] for t in done["t"]] == ["a <|end|> b<|image|><|<||>", "a <", ""]
+    assert [(a["uri"], a["n_tokens"]) for a in done["attachments"]] == [("x.png", 1)]
