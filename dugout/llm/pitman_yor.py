@@ -1,29 +1,28 @@
 """Scoring texts by a hierarchical Pitman-Yor language model.
 
-Each language is a context with its own restaurant, where a word's customers sit at
-tables. New tables send a customer to the parent restaurant that all contexts share, and
-its new tables draw a word from a uniform base over the vocabulary and one unknown word.
-So a word that is rare in one context leans on all the others. The context of a text is
-not given when it is scored: its probability is summed over all contexts.
+Every preceding word is a context with its own restaurant, where the customers of a word
+sit at tables. A new table sends a customer to the parent restaurant that all contexts
+share, and a new table there draws a word from a uniform base over the vocabulary and one
+unknown word. So a word that is new after one word leans on how many others it follows.
 
-Seating is sampled by Gibbs: given all other words' tables, the tables of a word are drawn
-from their conditional distribution, in its contexts and in the parent by turns. Scores
-average the predictive probabilities of several samples, after a few that are thrown away.
+Seating is sampled by Gibbs: given all totals, the tables of each word in each context are
+drawn from their conditional distribution, then its tables in the parent. Scores average the
+predictive probabilities of several samples, after some that are thrown away.
 
-On Spark, texts become blocks of word numbers with a short vocabulary each. Only block
-vocabularies are counted and joined, so a word travels once for each block and not for
-each time it is said. Sampling runs over the vocabulary where it lies; Spark's driver sees
-sums per context alone.
+On Spark, texts become blocks of word numbers, and word pairs are summed within a block
+before they are shuffled. A pair said once has one table whatever happens, so only pairs
+said more often take part in sampling; tables of words and pairs meet by joins, and Spark's
+driver sees sums over the whole vocabulary alone. Words are known by 64-bit hashes: among a
+billion distinct words, two would be taken for one with a chance of a few percent.
 
 Defined results: null and empty texts are an end token alone; repeated rows are scored each;
-training texts without a language form a context of their own.
+without training texts all words are equally unknown.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +30,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.words import batch_words, row_slices
+from dugout.llm.words import batch_words, row_slices, word_hashes
 from dugout.session import materialize, ship_package
 
 END = "\n"
 BLOCK_BYTES = 16 << 20
-MOST_CONTEXTS = 64
 EXACT = 64
 STRENGTH = 1.0
-INNER_SWEEPS = 3
-
-
-@dataclass
-class Seating:
-    """Totals of a sample: customers and tables of each context, customers and tables of the parent."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_customers: float
-    parent_tables: float
-    discount: float
-    vocabulary: int
 
 
 def _stirling(discount: float) -> np.ndarray:
@@ -88,143 +73,184 @@ def draw_tables(rng: np.random.Generator, ways: np.ndarray, customers: np.ndarra
     return tables
 
 
-def seat_words(n: np.ndarray, s: Seating, ways: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables in each context, tables in the parent, and the parent's probability of each word (rows of ``n``)."""
-    rng = np.random.default_rng([seed, len(n), int(n.sum())])
-    base = (STRENGTH + s.discount * s.parent_tables) / (s.vocabulary + 1)
-    tables = np.minimum(n, 1).astype(np.float64)
-    for _ in range(INNER_SWEEPS):
-        sent = tables.sum(axis=1)
-        parent = draw_tables(rng, ways, sent.astype(np.int64), np.full(len(n), base), s.discount)
-        chance = (sent - s.discount * parent + base) / (s.parent_customers + STRENGTH)
-        for k in range(n.shape[1]):
-            tables[:, k] = draw_tables(rng, ways, n[:, k], (STRENGTH + s.discount * s.tables[k]) * chance, s.discount)
-    return tables, parent, chance
-
-
-def _counts(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, rows):
-            part = batch.slice(i, rows)
-            yield part, part["n"].flatten().to_numpy().astype(np.int64).reshape(part.num_rows, -1)
-
-
-def sample_seating(spark: SparkSession, vocabulary: DataFrame, contexts: int, sweeps: int, burn_in: int) -> list[Seating]:
-    """Gibbs sweeps over all words (``word``, ``n`` by context); the totals after the burn-in."""
-    said = vocabulary.select("n", F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b).alias("all")).where("all > 0")
-    rows = said.agg(*[F.coalesce(F.sum(F.col("n")[k]), F.lit(0)) for k in range(contexts)],
-                    *[F.coalesce(F.sum((F.col("n")[k] > 0).cast("int")), F.lit(0)) for k in range(contexts)],
-                    F.count("*"), F.count_if(F.col("all") == 1), F.count_if(F.col("all") == 2)).first()
-    customers, tables = np.array(rows[:contexts], float), np.array(rows[contexts:2 * contexts], float)
-    words, once, twice = rows[2 * contexts:]
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    seating, kept = Seating(customers, tables, tables.sum(), float(words), discount, words), []
-    for sweep in range(1, sweeps + 1):
-        shared = spark.sparkContext.broadcast(seating)
-
-        def totals(batches: Iterator[pa.RecordBatch], sweep: int = sweep, shared=shared) -> Iterator[pa.RecordBatch]:
-            total, ways = np.zeros(contexts + 1), _stirling(shared.value.discount)
-            for _, n in _counts(batches):
-                tables, parent, _ = seat_words(n, shared.value, ways, sweep)
-                total += np.r_[tables.sum(axis=0), parent.sum()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(contexts + 1)), pa.array(total)], names=["k", "tables"])
-
-        sums = dict(said.select("n").mapInArrow(totals, "k long, tables double").groupBy("k").agg(F.sum("tables")).collect())
-        tables = np.array([sums.get(k, 0.0) for k in range(contexts)])
-        seating = Seating(customers, tables, tables.sum(), sums.get(contexts, 0.0), discount, words)
-        if sweep > burn_in:
-            kept.append(seating)
-    return kept
-
-
-def word_scores(spark: SparkSession, vocabulary: DataFrame, samples: list[Seating]) -> DataFrame:
-    """For each word its training uses ``n`` and ``scores``: log10 of its probability in each context."""
-    shared = spark.sparkContext.broadcast(samples)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ways = _stirling(shared.value[0].discount)
-        for part, n in _counts(batches):
-            total = np.zeros(n.shape)
-            for i, s in enumerate(shared.value):
-                tables, _, chance = seat_words(n, s, ways, 1000 + i)
-                free = STRENGTH + s.discount * s.tables
-                total += (n - s.discount * tables + free * chance[:, None]) / (s.customers + STRENGTH)
-            scores = np.log10(total / len(shared.value)).astype(np.float32)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * n.shape[1], pa.int32()), pa.array(scores.ravel()))
-            yield pa.RecordBatch.from_arrays([part["word"], pa.array(n.sum(axis=1)), lists], names=["word", "n", "scores"])
-
-    return vocabulary.mapInArrow(score, "word string, n long, scores array<float>")
-
-
-BLOCK = "block long, id array<long>, train array<boolean>, sizes array<int>, codes array<int>, words array<string>, uses array<array<int>>"
+BLOCK = "block long, id array<long>, train array<boolean>, sizes array<int>, codes array<int>, words array<long>"
 
 
-def word_blocks(docs: DataFrame, contexts: int) -> DataFrame:
-    """Texts as blocks of about 16 MB: ids, sizes, word numbers, and the block's words with their training uses by context."""
+def word_blocks(docs: DataFrame) -> DataFrame:
+    """Texts as blocks of about 16 MB: ids, sizes, word numbers with an end after each text, and the words' hashes, the end's last."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = word_hashes(pa.array([END]))
         for batch in batches:
             for start, stop in row_slices(batch["text"], BLOCK_BYTES):
                 part = batch.slice(start, stop - start)
                 words, counts = batch_words(part["text"])
                 coded = words.dictionary_encode()
-                known = pa.concat_arrays([coded.dictionary, pa.array([END])])
                 sizes = counts + 1
-                codes = np.full(sizes.sum(), len(known) - 1, np.int32)
+                codes = np.full(sizes.sum(), len(coded.dictionary), np.int32)
                 inside = np.ones(len(codes), bool)
                 inside[np.cumsum(sizes) - 1] = False
                 codes[inside] = coded.indices.to_numpy(zero_copy_only=False)
-                context = np.repeat(part["context"].to_numpy(), sizes)  # -1: not for training
-                train = context >= 0
-                uses = np.bincount(codes[train].astype(np.int64) * contexts + context[train], minlength=len(known) * contexts)
-                use_lists = pa.ListArray.from_arrays(pa.array(np.arange(len(known) + 1) * contexts, pa.int32()), pa.array(uses, pa.int32()))
-                row = [part["doc_id"], pc.greater_equal(part["context"], 0), pa.array(sizes, pa.int32()), pa.array(codes), known, use_lists]
+                hashes = np.r_[word_hashes(coded.dictionary), end].view(np.int64)
+                row = [part["doc_id"], part["train"], pa.array(sizes, pa.int32()), pa.array(codes), pa.array(hashes)]
                 yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65])] + [
                     pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in row],
-                    names=["block", "id", "train", "sizes", "codes", "words", "uses"])
+                    names=["block", "id", "train", "sizes", "codes", "words"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text", "train").mapInArrow(pack, BLOCK)
+
+
+def block_pairs(codes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of a word and the one before it, as before * n_words + word, and each token's place among them.
+
+    Every text ends with the end token, so that is what stands before the next one's first word.
+    """
+    before = np.r_[n_words - 1, codes[:-1]].astype(np.int64)
+    return np.unique(before * n_words + codes, return_inverse=True)
+
+
+def said_pairs(blocks: DataFrame) -> DataFrame:
+    """The distinct pairs of each block: ``pair`` (its number there), hashes ``before`` and ``word``, and ``uses`` in training texts."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                train, sizes, codes, words = (batch[c].slice(i, 1).flatten().to_numpy(zero_copy_only=False) for c in ("train", "sizes", "codes", "words"))
+                distinct, place = block_pairs(codes, len(words))
+                uses = np.bincount(place[np.repeat(train, sizes)], minlength=len(distinct))
+                whole = pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(distinct), batch["block"][i].as_py())), pa.array(np.arange(len(distinct), dtype=np.int32)),
+                     pa.array(words[distinct // len(words)]), pa.array(words[distinct % len(words)]), pa.array(uses, pa.int32())],
+                    names=["block", "pair", "before", "word", "uses"])
+                yield from (whole.slice(k, 100_000) for k in range(0, len(distinct), 100_000))
+
+    return blocks.select("block", "train", "sizes", "codes", "words").mapInArrow(pairs, "block long, pair int, before long, word long, uses int")
 
-    return docs.select(F.col("doc_id").cast("long"), "text", "context").mapInArrow(pack, BLOCK)
 
+def _discount(once: int, twice: int) -> float:
+    """The usual estimate from how many things were seen once and twice."""
+    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
 
-def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = 5, burn_in: int = 3) -> DataFrame:
-    """Score every text (doc_id, text, lang, train) by the model that those with ``train`` teach.
+
+def seat_parent(words: DataFrame, parent_tables: float, seed: int) -> tuple[DataFrame, float, float]:
+    """Draw the parent's tables for the customers (``sent``) of each word.
+
+    Adds ``chance``, the parent's probability of the word. Also returns that of an unknown word and the number of tables.
+    """
+    size, sent, once, twice = words.agg(F.count("*"), F.coalesce(F.sum("sent"), F.lit(0)), F.count_if(F.col("sent") == 1), F.count_if(F.col("sent") == 2)).first()
+    discount = _discount(once, twice)
+    base = (STRENGTH + discount * (parent_tables or size)) / (size + 1)
+    fields = words.columns
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ways = _stirling(discount)
+        for batch in batches:
+            customers = batch["sent"].to_numpy()
+            rng = np.random.default_rng([seed, len(customers), int(customers.sum())])
+            tables = draw_tables(rng, ways, customers, np.full(len(customers), base), discount)
+            chance = (customers - discount * tables + base) / (sent + STRENGTH)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables), pa.array(chance)], names=[*fields, "tables", "chance"])
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.schema) + ", tables double, chance double"
+    seated = materialize(words.mapInArrow(seat, schema), "parent-restaurant")
+    # Probabilities must add up to one, so the unknown word gets what the tables drawn leave.
+    tables = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
+    free = (STRENGTH + discount * tables) / (size + 1)
+    return seated.withColumn("chance", F.col("chance") + (free - base) / (sent + STRENGTH)), free / (sent + STRENGTH), tables
+
+
+def seat_contexts(shared: DataFrame, words: DataFrame, discount: float, seed: int) -> DataFrame:
+    """Draw ``tables`` for the customers (``n``) of every pair, given the totals of its context and the parent's chance of its word."""
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ways = _stirling(discount)
+        for batch in batches:
+            customers = batch["n"].to_numpy()
+            fresh = (STRENGTH + discount * batch["followers"].to_numpy()) * batch["chance"].to_numpy()
+            rng = np.random.default_rng([seed, len(customers), int(customers.sum())])
+            tables = draw_tables(rng, ways, customers, fresh, discount)
+            yield pa.RecordBatch.from_arrays([batch["before"], batch["word"], batch["n"], batch["kept"], pa.array(tables.astype(np.int64))],
+                                             names=["before", "word", "n", "kept", "tables"])
+
+    return shared.join(words.select(F.col("word").alias("before"), "followers"), "before").join(words.select("word", "chance"), "word") \
+        .select("before", "word", "n", "kept", "followers", "chance").mapInArrow(seat, "before long, word long, n long, kept long, tables long")
+
+
+def fit(pairs: DataFrame, sweeps: int, burn_in: int) -> tuple[DataFrame, DataFrame, list[float], float]:
+    """Sample the seating of all ``pairs`` (before, word, n).
+
+    Returns the words (n, and for each kept sample ``followers``, the tables of the word's own restaurant, and ``chances``,
+    the parent's probability of the word), the pairs with their mean ``tables``, the unknown word's chances, and the discount.
+    """
+    discount = _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    # Every pair has a table at least; sampling only moves the number of further ones.
+    sums = pairs.select(F.col("word"), "n", F.lit(1).alias("sent"), F.lit(0).alias("followers")) \
+        .unionAll(pairs.select("before", F.lit(0), F.lit(0), F.lit(1)))
+    counts = materialize(sums.groupBy("word").agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "sent", "followers")]), "word-counts")
+    shared = pairs.where("n > 1").withColumn("kept", F.lit(0).cast("long"))
+    words, _, parent_tables = seat_parent(counts, 0.0, 0)
+    none = F.array().cast("array<double>")
+    samples, unknown = counts.select("word", "n", none.alias("all_followers"), none.alias("all_chances")), []
+    for sweep in range(1, sweeps + 1):
+        seated = materialize(seat_contexts(shared, words, discount, sweep), "context-restaurants")
+        more = seated.where("tables > 1").select("word", (F.col("tables") - 1).alias("sent"), F.lit(0).alias("followers")) \
+            .unionAll(seated.where("tables > 1").select("before", F.lit(0), F.col("tables") - 1))
+        totals = counts.unionByName(more.withColumn("n", F.lit(0))).groupBy("word") \
+            .agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "sent", "followers")])
+        words, rest, parent_tables = seat_parent(totals, parent_tables, sweep)
+        shared = seated.withColumn("kept", F.col("kept") + (F.col("tables") if sweep > burn_in else 0)).drop("tables")
+        if sweep > burn_in:
+            unknown.append(rest)
+            samples = samples.join(words.select("word", "followers", "chance"), "word").select(
+                "word", "n", F.array_append("all_followers", F.col("followers").cast("double")).alias("all_followers"),
+                F.array_append("all_chances", F.col("chance")).alias("all_chances"))
+    seats = pairs.where("n = 1").select("before", "word", "n", F.lit(1.0).alias("tables")) \
+        .unionAll(shared.select("before", "word", "n", F.col("kept") / (sweeps - burn_in)))
+    return samples.withColumnsRenamed({"all_followers": "followers", "all_chances": "chances"}), seats, unknown, discount
+
+
+def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = 3, burn_in: int = 1) -> DataFrame:
+    """Score every text (doc_id, text, train) by the model that those with ``train`` teach.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (add-one word
     frequencies) and score (the model), both log10 of the text's probability.
     """
     ship_package(spark)
-    known = {r[0]: r[1] for r in docs.where("train").groupBy(F.coalesce("lang", F.lit(""))).agg(F.count("*")).limit(MOST_CONTEXTS + 1).collect()}
-    if len(known) > MOST_CONTEXTS:
-        raise ValueError(f"over {MOST_CONTEXTS} languages")
-    names = sorted(known) or [""]
-    contexts, prior = len(names), np.log10([(known.get(x, 0) + 1) / (sum(known.values()) + len(names)) for x in names])
-    context = F.when(F.col("train"), F.array_position(F.array(*map(F.lit, names)), F.coalesce("lang", F.lit(""))) - 1).otherwise(-1)
-    blocks = materialize(word_blocks(docs.withColumn("context", context.cast("int")), contexts), "word-blocks")
-    vocabulary = materialize(
-        blocks.select(F.explode(F.arrays_zip("words", "uses")).alias("w")).groupBy(F.col("w.words").alias("word"))
-        .agg(*[F.sum(F.col("w.uses")[k]).alias(f"n{k}") for k in range(contexts)])
-        .select("word", F.array(*[f"n{k}" for k in range(contexts)]).alias("n")), "vocabulary")
-    scored = materialize(word_scores(spark, vocabulary, sample_seating(spark, vocabulary, contexts, sweeps, burn_in)), "word-scores")
-    n_train, n_words = scored.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    answers = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("code", "word")) \
-        .join(scored, "word").select("of_block", "code", "n", "scores")
+    blocks = materialize(word_blocks(docs), "word-blocks")
+    pairs = materialize(said_pairs(blocks).where("uses > 0").groupBy("before", "word").agg(F.sum("uses").alias("n")), "word-pairs")
+    words, seats, unknown, discount = fit(pairs, sweeps, burn_in)
+    n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    of_words = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word")).join(words, "word") \
+        .select("of_block", "place", "n", F.lit(None).cast("double").alias("seated"), "followers", "chances")
+    of_pairs = said_pairs(blocks).drop("uses").join(seats, ["before", "word"]) \
+        .select(F.col("block").alias("of_block"), F.col("pair").alias("place"), F.lit(None).cast("long").alias("n"),
+                (F.col("n") - discount * F.col("tables")).alias("seated"), F.lit(None).alias("followers"), F.lit(None).alias("chances"))
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
-        order = np.argsort(found["code"].to_numpy())
-        n = found["n"].to_numpy()[order]
-        scores = found["scores"].combine_chunks().flatten().to_numpy().reshape(-1, contexts)[order].astype(np.float64)
-        ids, train, sizes, codes = (texts[c].combine_chunks().flatten() for c in ("id", "train", "sizes", "codes"))
-        sizes, codes = sizes.to_numpy(), codes.to_numpy()
+        ids, train, sizes, codes, hashes = (texts[c].combine_chunks().flatten() for c in ("id", "train", "sizes", "codes", "words"))
+        sizes, codes, size = sizes.to_numpy(), codes.to_numpy(), len(hashes)
+        distinct, place = block_pairs(codes, size)
+        is_word = pc.is_valid(found["n"])
+        known, met = found.filter(is_word), found.filter(pc.invert(is_word))
+        at, n = known["place"].to_numpy(), np.zeros(size, np.int64)
+        n[at] = known["n"].to_numpy()
+        followers, chances = np.zeros((size, len(unknown))), np.tile(unknown, (size, 1))
+        followers[at] = pc.list_flatten(known["followers"]).to_numpy().reshape(len(at), len(unknown))
+        chances[at] = pc.list_flatten(known["chances"]).to_numpy().reshape(len(at), len(unknown))
+        seated = np.zeros(len(distinct))
+        seated[met["place"].to_numpy()] = met["seated"].to_numpy()
+        before, word = distinct // size, distinct % size
+        # A context has as many customers as its word has uses: each is followed by a word or an end.
+        fresh = sum((STRENGTH + discount * followers[before, s]) * chances[word, s] for s in range(len(unknown))) / len(unknown)
+        score = np.log10((seated + fresh) / (n[before] + STRENGTH))
         starts = np.r_[0, np.cumsum(sizes)[:-1]]
         base = np.log10((n + 1) / (n_train + n_words + 1))
-        n_known, base_score = (np.add.reduceat(x[codes], starts) for x in ((n > 0).astype(np.int64), base))
-        each = np.stack([np.add.reduceat(scores[codes, k], starts) for k in range(contexts)]) + prior[:, None]
-        best = each.max(axis=0)
-        return pa.table({"doc_id": ids, "held_out": pc.invert(train), "n_tokens": sizes.astype(np.int64), "n_known": n_known,
-                         "train_tokens": np.full(len(sizes), n_train, np.int64), "base_score": base_score,
-                         "score": best + np.log10((10 ** (each - best)).sum(axis=0))})
-
-    return blocks.select("block", "id", "train", "sizes", "codes").groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(
+        return pa.table({"doc_id": ids, "held_out": pc.invert(train), "n_tokens": sizes.astype(np.int64),
+                         "n_known": np.add.reduceat((n > 0).astype(np.int64)[codes], starts),
+                         "train_tokens": np.full(len(sizes), n_train, np.int64), "base_score": np.add.reduceat(base[codes], starts),
+                         "score": np.add.reduceat(score[place], starts)})
+
+    return blocks.groupBy("block").cogroup(of_words.unionAll(of_pairs).groupBy("of_block")).applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
@@ -232,4 +258,4 @@ def model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log10 probability of every document; a seventh of the ids is held out from training."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    return score_texts(spark, docs.select("doc_id", "text", "lang", (~held_out).alias("train")))
+    return score_texts(spark, docs.select("doc_id", "text", (~held_out).alias("train")))
