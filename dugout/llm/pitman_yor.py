@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm.words import batch_words, row_slices, word_hashes
-from dugout.session import materialize, ship_package
+from dugout.session import materialize, remove_materialized, ship_package
 
 END = "\n"
 BLOCK_BYTES = 16 << 20
@@ -191,8 +191,9 @@ def fit(pairs: DataFrame, sweeps: int, burn_in: int) -> tuple[DataFrame, DataFra
     words, _, parent_tables = seat_parent(counts, 0.0, 0)
     none = F.array().cast("array<double>")
     samples, unknown = counts.select("word", "n", none.alias("all_followers"), none.alias("all_chances")), []
+    seated = None
     for sweep in range(1, sweeps + 1):
-        seated = materialize(seat_contexts(shared, words, discount, sweep), "context-restaurants")
+        before, seated = (words, seated), materialize(seat_contexts(shared, words, discount, sweep), "context-restaurants")
         more = seated.where("tables > 1").select("word", (F.col("tables") - 1).alias("sent"), F.lit(0).alias("followers")) \
             .unionAll(seated.where("tables > 1").select("before", F.lit(0), F.col("tables") - 1))
         totals = counts.unionByName(more.withColumn("n", F.lit(0))).groupBy("word") \
@@ -204,6 +205,10 @@ def fit(pairs: DataFrame, sweeps: int, burn_in: int) -> tuple[DataFrame, DataFra
             samples = samples.join(words.select("word", "followers", "chance"), "word").select(
                 "word", "n", F.array_append("all_followers", F.col("followers").cast("double")).alias("all_followers"),
                 F.array_append("all_chances", F.col("chance")).alias("all_chances"))
+        if sweep <= burn_in + 1:
+            remove_materialized(before[0])  # a sample that was thrown away
+        if before[1] is not None:
+            remove_materialized(before[1])
     seats = pairs.where("n = 1").select("before", "word", "n", F.lit(1.0).alias("tables")) \
         .unionAll(shared.select("before", "word", "n", F.col("kept") / (sweeps - burn_in)))
     return samples.withColumnsRenamed({"all_followers": "followers", "all_chances": "chances"}), seats, unknown, discount
