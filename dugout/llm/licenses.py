@@ -2,8 +2,9 @@
 
 Word runs of the notices are winnowed into an inverted index. Document runs found in it
 propose a notice and where it would begin; a banded alignment of notice and text then
-counts the words that agree in order, so small edits don't hide a notice. Reported are
-the share of the notice that was found and its span in the text.
+counts the words that agree in order. The band follows the runs that both have, so neither
+small edits nor added sentences hide a notice. Reported are the share of the notice that was
+found and its span in the text.
 
 Each text is compared with the index while it is read, without a shuffle. The notices are
 given by the caller, or are ``NOTICES`` and the full texts in ``license_texts``. Marks made
@@ -11,13 +12,14 @@ for machines, SPDX lines and Creative Commons links, name their licence themselv
 
 Defined results: null and empty texts hold no notice; a notice that occurs again is
 reported again; of notices over the same words the one with most words found is reported.
-Notices under 8 words must be there whole, as a single word may name another licence;
-punctuation around words doesn't count.
+Notices under 8 words must be there whole, as a single word may name another licence.
+Punctuation around words doesn't count, nor do comment marks and rules between them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -82,6 +84,7 @@ def all_notices() -> list[tuple[str, str]]:
 
 
 GRAM, WINDOW, BAND, WHOLE = 3, 2, 8, 8
+EDGES = ".,;:()[]<>\"'*#/=-!%|"
 MARKS = re.compile(r"SPDX-License-Identifier:[ \t]*(?P<spdx>\(*[A-Za-z0-9.+-]+\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[A-Za-z0-9.+-]+\)*)*)"
                    r"|creativecommons\.org/licenses/(?P<cc>by(?:-nc)?(?:-sa|-nd)?)/(?P<version>[0-9]\.[0-9])", re.IGNORECASE)
 RESULT = "array<struct<license: string, coverage: double, start: int, end: int>>"
@@ -96,9 +99,12 @@ def winnowed(grams: np.ndarray) -> np.ndarray:
 
 
 def notice_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all texts' words without punctuation around them, and how many each text has."""
+    """Hashes of all texts' words without punctuation around them, and how many each text has; bare punctuation is no word."""
     words, counts = batch_words(texts)
-    return word_hashes(pc.ascii_trim(words, characters=".,;:()[]<>\"'*")), counts
+    words = pc.ascii_trim(words, characters=EDGES)
+    some = pc.greater(pc.binary_length(words), 0)
+    of_text = np.repeat(np.arange(len(counts)), counts)[some.to_numpy(zero_copy_only=False)]
+    return word_hashes(words.filter(some)), np.bincount(of_text, minlength=len(counts))
 
 
 def marks(text: str) -> list[dict]:
@@ -122,57 +128,98 @@ def notice_index(notices: list[tuple[str, str]]) -> tuple[list[str], list[np.nda
     return [name for name, _ in notices], texts, index, np.concatenate([np.zeros(0, np.uint64), *brief])
 
 
-def align(notice: np.ndarray, text: np.ndarray, begin: int) -> tuple[int, int, int]:
-    """Most words agreeing in order when the notice begins near ``begin``: (count, first place, end place)."""
+def band(size: int, begin: int, runs: np.ndarray) -> np.ndarray:
+    """Where each of a notice's words should stand in the text, by the longest chain of common runs (rows of notice place, text place)."""
+    ends: list[int] = []  # the lowest notice place that ends a chain of each length
+    chain: list[int] = []
+    before = np.full(len(runs), -1)
+    for r in np.lexsort((-runs[:, 0], runs[:, 1])).tolist():
+        k = bisect_left(ends, int(runs[r, 0]))
+        before[r] = chain[k - 1] if k else -1
+        ends[k:k + 1], chain[k:k + 1] = [int(runs[r, 0])], [r]
+    at, path = chain[-1] if chain else -1, []
+    while at >= 0:
+        path.append(at)
+        at = before[at]
+    if not path:
+        return begin + np.arange(size)
+    known, place = runs[path[::-1]].T
+    # A run belongs to another place if more foreign words lie before it than the notice has from there on, and so at the front.
+    added = np.diff(place - known)
+    known, place = (x[:np.flatnonzero(np.r_[added > size - known[1:], True])[0] + 1] for x in (known, place))
+    added = np.diff(place - known)
+    known, place = (x[np.flatnonzero(np.r_[True, added > known[:-1] + GRAM])[-1]:] for x in (known, place))
+    words = np.arange(size)
+    # Before the first run and after the last one, words go on side by side.
+    outside = np.minimum(words - known[0], 0) + np.maximum(words - known[-1], 0)
+    return np.rint(np.interp(words, known, place)).astype(np.int64) + outside
+
+
+def align(notice: np.ndarray, text: np.ndarray, expected: np.ndarray) -> tuple[int, int, int]:
+    """Most words agreeing in order near their ``expected`` places, which never fall: (count, first place, end place)."""
     width = 2 * BAND + 1
+    first = expected - BAND
+    moved = np.diff(first, prepend=first[0] - 1)
+    columns = np.arange(width)
+    # best[i, d]: words of notice[:i] found in the text up to place first[i - 1] + d.
     best = np.zeros((len(notice) + 1, width), np.int32)
     for i, word in enumerate(notice):
-        at = begin + i - BAND + np.arange(width)
-        inside = (at >= 0) & (at < len(text))
-        same = inside & (text[np.clip(at, 0, len(text) - 1)] == word)
-        best[i + 1] = np.maximum.accumulate(np.maximum(best[i] + same, np.r_[best[i][1:], 0]))
+        at = first[i] + columns
+        same = (at >= 0) & (at < len(text)) & (text[np.clip(at, 0, len(text) - 1)] == word)
+        here = np.minimum(columns + moved[i], width - 1)
+        left = np.where(here > 0, best[i][np.minimum(columns + moved[i] - 1, width - 1)], 0)
+        best[i + 1] = np.maximum.accumulate(np.maximum(left + same, best[i][here]))
     i, d = len(notice), int(best[-1].argmax())
     count, places = int(best[-1].max()), []
     while i and best[i, d]:
-        if d and best[i, d - 1] == best[i, d]:
+        place, here = int(first[i - 1]) + d, d + int(moved[i - 1])
+        left = best[i - 1, min(here - 1, width - 1)] if here > 0 else 0
+        # Matches go first, so that the span is as short as it can be.
+        if 0 <= place < len(text) and text[place] == notice[i - 1] and left + 1 == best[i, d]:
+            places.append(place)
+            i, d = i - 1, min(max(here - 1, 0), width - 1)
+            if not left:
+                break
+        elif d and best[i, d - 1] == best[i, d]:
             d -= 1
-        elif d + 1 < width and best[i - 1, d + 1] == best[i, d]:
-            i, d = i - 1, d + 1
         else:
-            if best[i - 1, d] < best[i, d]:
-                places.append(begin + i - 1 + d - BAND)
-            i -= 1
-    return (count, places[-1], places[0] + 1) if places else (0, begin, begin)
+            i, d = i - 1, min(here, width - 1)
+    return (count, places[-1], places[0] + 1) if places else (0, 0, 0)
 
 
 def scan(words: np.ndarray, grams: np.ndarray, known: tuple, least_coverage: float) -> list[tuple[int, float, int, int]]:
     """Notices in one text as (notice, coverage, first word, end word)."""
     _, notices, index, brief = known
     places = np.union1d(winnowed(grams), np.flatnonzero(np.isin(grams, brief)))
-    proposed: dict[int, list[int]] = {}
+    proposed: dict[int, list[tuple[int, int]]] = {}
     for place in places.tolist():
         for i, p in index.get(int(grams[place]), ()):
-            proposed.setdefault(i, []).append(place - p)
+            proposed.setdefault(i, []).append((p, place))
+    runs = {i: np.array(each) for i, each in proposed.items()}
     begins = []
-    for i, each in sorted(proposed.items()):
-        each = np.sort(each)
+    for i in sorted(runs):
+        each = np.sort(runs[i][:, 1] - runs[i][:, 0])
         # With four of five words in order, at least a tenth as many winnowed runs as words agree.
         votes = np.searchsorted(each, each + BAND, side="right") - np.searchsorted(each, each - BAND)
         enough = votes >= (len(notices[i]) / 20 if least_coverage >= 0.8 else 1)
         begins += [(i, begin) for begin in np.unique(each[enough]).tolist()]
     found, last = [], (-1, 0)
     for i, begin in begins:
-        if i == last[0] and begin - last[1] <= BAND:
+        if i == last[0] and begin <= last[1]:
             continue  # the alignment before covers it
         size = len(notices[i])
         least = least_coverage * size if size >= WHOLE else size
-        near = words[max(begin - BAND, 0):max(begin + size + BAND, 0)]
+        # Up to a quarter of the notice's length may have been added to it.
+        low, high = max(begin - BAND, 0), max(begin + size + max(BAND, size // 4), 0)
+        near = words[low:high]
         if len(near) < least or np.isin(notices[i], near).sum() < least:
             continue  # too few of its words are there in any order
-        last = (i, begin)
-        count, start, end = align(notices[i], words, begin)
+        inside = runs[i][(runs[i][:, 1] >= low) & (runs[i][:, 1] < high)]
+        count, start, end = align(notices[i], words, band(size, begin, inside))
+        last = (i, begin + BAND)
         if count >= least:
             found.append((i, count / len(notices[i]), start, end))
+            last = (i, max(begin + BAND, end - size // 2))
     kept: list[tuple[int, float, int, int]] = []
     for hit in sorted(found, key=lambda h: (-round(h[1] * len(notices[h[0]])), -h[1], h[2], h[0])):
         if all(hit[3] <= k[2] or hit[2] >= k[3] for k in kept):
@@ -199,7 +246,7 @@ def license_notices(spark: SparkSession, text: Column, notices: dict[str, str] |
                     own = words[ends[doc] - counts[doc]:ends[doc]]
                     found = scan(own, gram_hashes(own, GRAM), known, least_coverage)
                     if found:
-                        places = [m.span() for m in re.finditer(r"[^ \t-\r]+", texts[first + int(doc)].as_py())]
+                        places = [m.span() for m in re.finditer(r"[^ \t-\r]+", texts[first + int(doc)].as_py()) if m[0].strip(EDGES)]
                         out[first + int(doc)] = [{"license": known[0][i], "coverage": c, "start": places[a][0], "end": places[b - 1][1]}
                                                  for i, c, a, b in found]
             if not notices:
