@@ -1,8 +1,9 @@
 import os
+from types import SimpleNamespace
 
 import pytest
 
-from dugout.session import ensure_checkpoint_dir, materialize, remove_materialized
+from dugout.session import ensure_checkpoint_dir, materialize, remove_materialized, scratch_root
 
 
 def test_materialize_round_trip_and_cleanup(spark):
@@ -22,3 +23,11 @@ def test_remove_refuses_other_folders(spark, sf001):
     table = spark.read.parquet(f"{sf001}/catcher_framing.parquet")
     with pytest.raises(ValueError):
         remove_materialized(table)
+
+
+def test_cluster_without_a_warehouse_folder_uses_the_checkpoint_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: "file:/shared/checkpoints/1")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"})
+    assert scratch_root(session) == "file:///shared/checkpoints/1"
+    session.conf["spark.sql.warehouse.dir"] = "hdfs://host/warehouse/"
+    assert scratch_root(session) == "hdfs://host/warehouse"
