@@ -13,6 +13,11 @@ def plan(spark, sf001, capsys):
     return text
 
 
+def test_distinct_batters_use_sketches_that_grow(plan):
+    found = plan(pitch_reports.distinct_batters_approx)
+    assert "hll_sketch_agg" in found and "approx_count_distinct" not in found
+
+
 def test_revisions_shuffle_hashes_not_rows(plan):
     found = plan(pitch_reports.pitch_revision_report)
     assert "Join" not in found and found.count("Exchange hashpartitioning") == 1
