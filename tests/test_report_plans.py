@@ -21,3 +21,7 @@ def test_distinct_batters_use_sketches_that_grow(plan):
 def test_revisions_shuffle_hashes_not_rows(plan):
     found = plan(pitch_reports.pitch_revision_report)
     assert "Join" not in found and found.count("Exchange hashpartitioning") == 1
+
+
+def test_repeated_pitches_are_removed_game_by_game(plan):
+    assert plan(pitch_reports.pitch_dedup_keep_first).count("Exchange hashpartitioning(game_pk#") == 1
