@@ -25,3 +25,7 @@ def test_revisions_shuffle_hashes_not_rows(plan):
 
 def test_repeated_pitches_are_removed_game_by_game(plan):
     assert plan(pitch_reports.pitch_dedup_keep_first).count("Exchange hashpartitioning(game_pk#") == 1
+
+
+def test_workload_counts_nothing_distinct_over_a_season(plan):
+    assert "Expand" not in plan(pitch_reports.pitcher_season_workload)
