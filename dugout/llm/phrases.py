@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from dugout.llm.words import row_slices
 from dugout.session import materialize, ship_package
 
 SHARD_BYTES = 16 << 20
+ROW_NUMBERS = 1 << 16
+ROW_GROUP_BYTES = 8 << 20
 RANGE_WORDS = 2_000_000
 ARCS_AT_ONCE = 4_000_000
 BLANK, BREAK = 1, 2
@@ -62,13 +65,18 @@ def piece_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(piece, prepend=-1) != 0
 
 
-SHARD = "lang string, said long, words array<string>, counts array<int>, codes array<int>"
+SHARD = "shard long, lang string, said long, start int, words array<string>, counts array<int>, codes array<int>"
 
 
 def shards(docs: DataFrame) -> DataFrame:
-    """Texts of one language as blocks of about 16 MB: distinct words, their counts, and the text as word numbers, -1 before each piece."""
+    """Texts of one language as blocks of about 16 MB: distinct words, their counts, and the text as word numbers, -1 before each piece.
+
+    A block has many rows, since readers and writers hold hundreds of rows in memory. Each has some of the words, the
+    first one's number in ``start``, and some whole pieces of the text; the order of rows doesn't matter.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId() << 33
         for batch in batches:
             for start, stop in row_slices(batch["text"], SHARD_BYTES):
                 part = batch.slice(start, stop - start)
@@ -76,15 +84,21 @@ def shards(docs: DataFrame) -> DataFrame:
                     words, first = piece_words(part["text"].filter(pc.equal(part["lang"], lang)))
                     coded = words.dictionary_encode()
                     codes = coded.indices.to_numpy(zero_copy_only=False)
-                    lists = [coded.dictionary, pa.array(np.bincount(codes, minlength=len(coded.dictionary)), pa.int32()),
-                             pa.array(np.insert(codes, np.flatnonzero(first), -1), pa.int32())]
+                    counts = np.bincount(codes, minlength=len(coded.dictionary))
+                    text = np.insert(codes, np.flatnonzero(first), -1)
+                    pieces = np.append(np.flatnonzero(text < 0), len(text))
+                    of_text = np.unique(pieces[np.searchsorted(pieces, np.append(np.arange(0, len(text), ROW_NUMBERS), len(text)))])
+                    of_words = np.unique(np.append(np.arange(0, len(counts), ROW_NUMBERS), len(counts)))
+                    rows = max(len(of_text), len(of_words), 2) - 1
+                    of_text, of_words = (np.pad(x, (0, rows + 1 - len(x)), "edge").astype(np.int32) for x in (of_text, of_words))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang.as_py()]), pa.array([len(codes)])] + [
-                            pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists],
-                        names=["lang", "said", "words", "counts", "codes"])
+                        [pa.repeat(pa.scalar(shard, pa.int64()), rows), pa.repeat(lang, rows), pa.array([len(codes)] + [0] * (rows - 1)), pa.array(of_words[:-1])] + [
+                            pa.ListArray.from_arrays(pa.array(ends), pa.array(x, kind)) for ends, x, kind in (
+                                (of_words, coded.dictionary, pa.string()), (of_words, counts, pa.int32()), (of_text, text, pa.int32()))],
+                        names=["shard", "lang", "said", "start", "words", "counts", "codes"])
+                    shard += 1
 
-    return docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(pack, SHARD) \
-        .select(F.monotonically_increasing_id().alias("shard"), "*")
+    return docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(pack, SHARD)
 
 
 def numbered_vocabulary(texts: DataFrame, least: int) -> DataFrame:
@@ -199,8 +213,8 @@ def frequent_paths(automaton: list[np.ndarray], least: int) -> Iterator[tuple[np
 
 def phrase_counts(spark: SparkSession, texts: DataFrame, vocabulary: DataFrame, longest: int, least: int) -> DataFrame:
     """Word sequences said at least ``least`` times: lang, ids, and ``begins``, the counts of their first one, two ... words and of all."""
-    numbers = texts.select(F.col("shard").alias("of_shard"), "lang", F.posexplode("words").alias("code", "word")) \
-        .join(vocabulary, ["lang", "word"]).select("of_shard", "code", "id", "n", "first", "span")
+    numbers = texts.select(F.col("shard").alias("of_shard"), "lang", "start", F.posexplode("words").alias("at", "word")) \
+        .join(vocabulary, ["lang", "word"]).select("of_shard", (F.col("start") + F.col("at")).alias("code"), "id", "n", "first", "span")
 
     def build(shard: pa.Table, known: pa.Table) -> pa.Table:
         if not shard.num_rows or not known.num_rows:
@@ -249,7 +263,7 @@ def phrases(spark: SparkSession, docs: DataFrame, longest: int = 3, least: int =
     a longer one that holds it has at least ``contained_percent`` of its uses.
     """
     ship_package(spark)
-    texts = materialize(shards(docs), "phrase-shards")
+    texts = materialize(shards(docs), "phrase-shards", **{"parquet.block.size": ROW_GROUP_BYTES})
     vocabulary = materialize(numbered_vocabulary(texts, least), "phrase-vocabulary")
     counted = materialize(phrase_counts(spark, texts, vocabulary, longest, least), "phrase-counts")
     shorter = vocabulary.select(F.array("id").alias("last"), F.array("n").alias("ends"))

@@ -53,3 +53,12 @@ def test_equals_plain_counting(spark, monkeypatch, longest, range_words, arcs):
 def test_no_words_no_phrases(spark):
     docs = spark.createDataFrame([(None, "en"), ("", "en"), ("one", None)], "text string, lang string")
     assert phrases.phrases(spark, docs).count() == phrases.phrases(spark, docs.limit(0)).count() == 0
+
+
+def test_blocks_of_text_are_spread_over_small_rows(spark):
+    # Made-up text: 300,000 words in pieces of three.
+    docs = spark.range(1).selectExpr("array_join(transform(sequence(1, 100000), i -> concat('a b', i, ' c.')), ' ') as text", "'en' as lang")
+    rows = phrases.shards(docs).selectExpr("shard", "said", "start", "size(words) as words", "size(codes) as codes").collect()
+    assert len({r.shard for r in rows}) == 1
+    assert sum(r.said for r in rows) == 300_000 and sum(r.words for r in rows) == 100_002 and sum(r.codes for r in rows) == 400_000
+    assert max(r.codes for r in rows) < phrases.ROW_NUMBERS + 4 and max(r.words for r in rows) <= phrases.ROW_NUMBERS
