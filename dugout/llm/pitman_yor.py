@@ -10,10 +10,12 @@ drawn from their conditional distribution, then its tables in the parent. Scores
 predictive probabilities of several samples, after some that are thrown away.
 
 On Spark, texts become blocks of word numbers, and word pairs are summed within a block
-before they are shuffled. A pair said once has one table whatever happens, so only pairs
-said more often take part in sampling; tables of words and pairs meet by joins, and Spark's
-driver sees sums over the whole vocabulary alone. Words are known by 64-bit hashes: among a
-billion distinct words, two would be taken for one with a chance of a few percent.
+before they are shuffled. Each block sends its pairs to shards as compressed arrays and gets
+arrays in the same order back, so the many pairs never become rows. A pair said once has one
+table whatever happens, so only pairs said more often take part in sampling; tables of words
+and pairs meet by joins, and Spark's driver sees sums over the whole vocabulary alone. Words
+are told apart by 64-bit hashes: among a billion distinct words, two would be taken for one
+with a chance of a few percent.
 
 Defined results: null and empty texts are an end token alone; repeated rows are scored each;
 without training texts all words are equally unknown.
@@ -27,15 +29,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.llm.words import batch_words, row_slices, word_hashes
-from dugout.session import materialize, remove_materialized, ship_package
+from dugout.session import brief_shuffles, materialize, remove_materialized, ship_package
 
 END = "\n"
 BLOCK_BYTES = 16 << 20
 EXACT = 64
+SHARD_TOKENS = 2_000_000
+SPREAD = 1_000_003
 STRENGTH = 1.0
 
 
@@ -73,11 +77,28 @@ def draw_tables(rng: np.random.Generator, ways: np.ndarray, customers: np.ndarra
     return tables
 
 
-BLOCK = "block long, id array<long>, train array<boolean>, sizes array<int>, codes array<int>, words array<long>"
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2**32, compressed with their low bytes first, then the next ones, and so on."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(parts: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers of each packed value."""
+    def numbers(part: bytes) -> np.ndarray:
+        size = int.from_bytes(part[:4], "little")
+        planes = np.frombuffer(pa.decompress(part[4:], size * 4, "zstd", asbytes=True), np.uint8)
+        return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel().astype(np.int64)
+
+    return [numbers(part) for part in parts.to_pylist()]
+
+
+BLOCK = "block long, id array<long>, train array<boolean>, sizes array<int>, codes binary, "
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """Texts as blocks of about 16 MB: ids, sizes, word numbers with an end after each text, and the words' hashes, the end's last."""
+    """Texts as blocks of about 16 MB: ids, sizes, packed word codes with an end after each text, and the
+    words' hashes, the end's last, with their ``uses`` in training texts."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = word_hashes(pa.array([END]))
@@ -92,39 +113,123 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 inside[np.cumsum(sizes) - 1] = False
                 codes[inside] = coded.indices.to_numpy(zero_copy_only=False)
                 hashes = np.r_[word_hashes(coded.dictionary), end].view(np.int64)
-                row = [part["doc_id"], part["train"], pa.array(sizes, pa.int32()), pa.array(codes), pa.array(hashes)]
-                yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65])] + [
-                    pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in row],
-                    names=["block", "id", "train", "sizes", "codes", "words"])
+                train = part["train"].to_numpy(zero_copy_only=False).astype(bool)
+                uses = np.bincount(codes[np.repeat(train, sizes)], minlength=len(hashes))
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in
+                         (part["doc_id"], part["train"], pa.array(sizes, pa.int32()), pa.array(hashes), pa.array(uses, pa.int32()))]
+                yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65]), *lists[:3], pa.array([packed(codes)], pa.binary()), *lists[3:]],
+                                                 names=["block", "id", "train", "sizes", "codes", "hashes", "uses"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text", "train").mapInArrow(pack, BLOCK + "hashes array<long>, uses array<int>")
+
+
+def number_words(blocks: DataFrame) -> DataFrame:
+    """The words of training texts: ``hash``, uses ``n``, and ``word``, a number from 0 on."""
+    said = blocks.select(F.explode(F.arrays_zip("hashes", "uses")).alias("of")).groupBy(F.col("of.hashes").alias("hash")).agg(F.sum("of.uses").alias("n"))
+    # The id made here is the task's number and the row's number in it.
+    counted = materialize(said.where("n > 0").withColumn("row", F.monotonically_increasing_id()), "vocabulary") \
+        .withColumn("task", F.shiftright("row", 33))
+    tasks = counted.groupBy("task").agg(F.count("*").alias("size"), F.min("row").alias("first"))
+    starts = tasks.select("task", (F.sum("size").over(Window.orderBy("task")) - F.col("size") - F.col("first")).alias("start"))
+    return counted.join(F.broadcast(starts), "task").select("hash", "n", (F.col("row") + F.col("start")).alias("word"))
+
+
+def number_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The blocks with the ``words`` numbered as in the vocabulary instead of hashes; -1 are words that no training text has."""
+    places = blocks.select(F.col("block").alias("of_block"), F.posexplode("hashes").alias("place", "hash")) \
+        .join(vocabulary, "hash").select("of_block", "place", "word")
 
-    return docs.select(F.col("doc_id").cast("long"), "text", "train").mapInArrow(pack, BLOCK)
+    def number(texts: pa.Table, found: pa.Table) -> pa.Table:
+        words = np.full(len(texts["hashes"][0]), -1)
+        words[found["place"].to_numpy()] = found["word"].to_numpy()
+        return texts.drop_columns(["hashes"]).append_column("words", pa.array([words]))
 
+    return blocks.drop("uses").groupBy("block").cogroup(places.groupBy("of_block")).applyInArrow(number, BLOCK + "words array<long>")
 
-def block_pairs(codes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of a word and the one before it, as before * n_words + word, and each token's place among them.
 
+def block_pairs(codes: np.ndarray, words: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of a word and the one before it, as before * len(words) + word, and each token's place among them.
+
+    Also the places of pairs that training texts may have, in the order in which they go to shards, and their shards.
     Every text ends with the end token, so that is what stands before the next one's first word.
     """
-    before = np.r_[n_words - 1, codes[:-1]].astype(np.int64)
-    return np.unique(before * n_words + codes, return_inverse=True)
+    before = np.r_[len(words) - 1, codes[:-1]].astype(np.int64)
+    distinct, place = np.unique(before * len(words) + codes, return_inverse=True)
+    before, word = words[distinct // len(words)], words[distinct % len(words)]
+    sent = np.flatnonzero((before >= 0) & (word >= 0))
+    shard = (before[sent] * SPREAD + word[sent]) % shards
+    order = np.argsort(shard.astype(np.uint16) if shards < 1 << 16 else shard, kind="stable")
+    return distinct, place, sent[order], shard[order]
 
 
-def said_pairs(blocks: DataFrame) -> DataFrame:
-    """The distinct pairs of each block: ``pair`` (its number there), hashes ``before`` and ``word``, and ``uses`` in training texts."""
+def said_pairs(blocks: DataFrame, shards: int) -> DataFrame:
+    """The distinct pairs of each block, a row for each shard: packed word numbers ``before`` and ``word``, and ``uses`` in training texts."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                train, sizes, codes, words = (batch[c].slice(i, 1).flatten().to_numpy(zero_copy_only=False) for c in ("train", "sizes", "codes", "words"))
-                distinct, place = block_pairs(codes, len(words))
-                uses = np.bincount(place[np.repeat(train, sizes)], minlength=len(distinct))
-                whole = pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(distinct), batch["block"][i].as_py())), pa.array(np.arange(len(distinct), dtype=np.int32)),
-                     pa.array(words[distinct // len(words)]), pa.array(words[distinct % len(words)]), pa.array(uses, pa.int32())],
-                    names=["block", "pair", "before", "word", "uses"])
-                yield from (whole.slice(k, 100_000) for k in range(0, len(distinct), 100_000))
+                train, sizes, words = (batch[c].slice(i, 1).flatten().to_numpy(zero_copy_only=False) for c in ("train", "sizes", "words"))
+                distinct, place, sent, shard = block_pairs(unpacked(batch["codes"].slice(i, 1))[0], words, shards)
+                uses = np.bincount(place[np.repeat(train, sizes)], minlength=len(distinct))[sent]
+                starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]][:len(shard)])
+                columns = [[packed(x) for x in np.split(column, starts[1:])] if len(starts) else []
+                           for column in (words[distinct[sent] // len(words)], words[distinct[sent] % len(words)], uses)]
+                yield pa.RecordBatch.from_arrays([pa.array(shard[starts], pa.int32()), pa.array(np.full(len(starts), batch["block"][i].as_py())),
+                                                  *[pa.array(x, pa.binary()) for x in columns]], names=["shard", "block", "before", "word", "uses"])
+
+    return blocks.select("block", "train", "sizes", "codes", "words").mapInArrow(pairs, "shard int, block long, before binary, word binary, uses binary")
+
 
-    return blocks.select("block", "train", "sizes", "codes", "words").mapInArrow(pairs, "block long, pair int, before long, word long, uses int")
+def _lists(rows: int, parts: int, **columns: np.ndarray) -> pa.ListArray:
+    """A column of structs: empty lists in the first ``rows``, then all values in ``parts`` lists."""
+    values = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(np.r_[np.zeros(rows), np.linspace(0, len(values), parts + 1)].astype(np.int32)), values)
+
+
+def count_pairs(said: DataFrame) -> DataFrame:
+    """Sum up the pairs of all blocks, shard by shard.
+
+    Rows with a ``block`` hold packed ``links``, one for each pair that the block sent: 0 if no training text has it, 1 if it
+    is said once, and from 2 on the shard's pairs said more often, by number. The other rows list those ``pairs``, and for
+    each word in how many pairs of the shard it comes last (``sent``) and first (``followers``).
+    """
+
+    def count(said: pa.Table) -> pa.Table:
+        before, word, uses = (unpacked(said[c]) for c in ("before", "word", "uses"))
+        ends = np.cumsum([len(x) for x in uses])[:-1]
+        distinct, place = np.unique(np.concatenate(before) << 32 | np.concatenate(word), return_inverse=True)
+        n = np.bincount(place, np.concatenate(uses)).astype(np.int64)
+        links = np.where(n > 1, np.cumsum(n > 1) + 1, n)[place]
+        before, word = distinct >> 32, distinct & 0xFFFFFFFF
+        words, at = np.unique(np.r_[word[n > 0], before[n > 0]], return_inverse=True)
+        sent, followers = (np.bincount(x, minlength=len(words)) for x in np.split(at, 2))
+        rows, parts = len(said), 1 + len(distinct) // 50_000
+        return pa.table({
+            "shard": pa.array([said["shard"][0].as_py()] * (rows + parts), pa.int32()),
+            "block": pa.array(said["block"].to_pylist() + [None] * parts, pa.int64()),
+            "links": pa.array([packed(x) for x in np.split(links, ends)] + [None] * parts, pa.binary()),
+            "pairs": _lists(rows, parts, before=before[n > 1], word=word[n > 1], n=n[n > 1]),
+            "words": _lists(rows, parts, word=words, sent=sent, followers=followers)})
+
+    return said.groupBy("shard").applyInArrow(count, "shard int, block long, links binary, pairs array<struct<before:long,word:long,n:long>>, "
+                                                     "words array<struct<word:long,sent:long,followers:long>>")
+
+
+def answer_blocks(counted: DataFrame, seats: DataFrame, shards: int, samples: int) -> DataFrame:
+    """For every pair that a block sent, in the same order: its customers ``n`` and their tables in all samples (``kept``), packed."""
+
+    def answer(asked: pa.Table, seated: pa.Table) -> pa.Table:
+        order = np.argsort(seated["before"].to_numpy() << 32 | seated["word"].to_numpy())
+        n = np.r_[0, 1, seated["n"].to_numpy()[order]]
+        kept = np.r_[0, samples, np.rint(seated["tables"].to_numpy()[order] * samples)]
+        links = unpacked(asked["links"])
+        return pa.table({"of_block": asked["block"], "shard": asked["shard"], "n": pa.array([packed(n[x]) for x in links], pa.binary()),
+                         "kept": pa.array([packed(kept[x]) for x in links], pa.binary())})
+
+    of_shard = ((F.col("before") * SPREAD + F.col("word")) % shards).cast("int").alias("of_shard")
+    return counted.where("block is not null").select("shard", "block", "links").groupBy("shard") \
+        .cogroup(seats.select(of_shard, "before", "word", "n", "tables").groupBy("of_shard")) \
+        .applyInArrow(answer, "of_block long, shard int, n binary, kept binary")
 
 
 def _discount(once: int, twice: int) -> float:
@@ -176,17 +281,22 @@ def seat_contexts(shared: DataFrame, words: DataFrame, discount: float, seed: in
         .select("before", "word", "n", "kept", "followers", "chance").mapInArrow(seat, "before long, word long, n long, kept long, tables long")
 
 
-def fit(pairs: DataFrame, sweeps: int, burn_in: int) -> tuple[DataFrame, DataFrame, list[float], float]:
+def fit(pairs: DataFrame, sweeps: int, burn_in: int, counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[float], float]:
     """Sample the seating of all ``pairs`` (before, word, n).
 
+    Pairs said once may be left out if ``counts`` has each word's uses (n) and the numbers of all
+    distinct pairs in which it comes last (sent) and first (followers).
+
     Returns the words (n, and for each kept sample ``followers``, the tables of the word's own restaurant, and ``chances``,
     the parent's probability of the word), the pairs with their mean ``tables``, the unknown word's chances, and the discount.
     """
-    discount = _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
     # Every pair has a table at least; sampling only moves the number of further ones.
-    sums = pairs.select(F.col("word"), "n", F.lit(1).alias("sent"), F.lit(0).alias("followers")) \
-        .unionAll(pairs.select("before", F.lit(0), F.lit(0), F.lit(1)))
-    counts = materialize(sums.groupBy("word").agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "sent", "followers")]), "word-counts")
+    if counts is None:
+        counts = pairs.select("word", "n", F.lit(1).alias("sent"), F.lit(0).alias("followers")) \
+            .unionAll(pairs.select("before", F.lit(0), F.lit(0), F.lit(1)))
+    counts = materialize(counts.groupBy("word").agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "sent", "followers")]), "word-counts")
+    often, twice = pairs.agg(F.count_if(F.col("n") > 1), F.count_if(F.col("n") == 2)).first()
+    discount = _discount((counts.agg(F.sum("sent")).first()[0] or 0) - often, twice)
     shared = pairs.where("n > 1").withColumn("kept", F.lit(0).cast("long"))
     words, _, parent_tables = seat_parent(counts, 0.0, 0)
     none = F.array().cast("array<double>")
@@ -221,29 +331,39 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = 3, burn_in:
     frequencies) and score (the model), both log10 of the text's probability.
     """
     ship_package(spark)
-    blocks = materialize(word_blocks(docs), "word-blocks")
-    pairs = materialize(said_pairs(blocks).where("uses > 0").groupBy("before", "word").agg(F.sum("uses").alias("n")), "word-pairs")
-    words, seats, unknown, discount = fit(pairs, sweeps, burn_in)
-    n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    with brief_shuffles(spark):
+        hashed = materialize(word_blocks(docs), "word-blocks", compression="zstd")
+        vocabulary = materialize(number_words(hashed), "word-numbers")
+        blocks = materialize(number_blocks(hashed, vocabulary), "numbered-blocks", compression="zstd")
+        remove_materialized(hashed)
+        n_train, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        n_tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size))).first()[0] or 0
+        shards = 1 + n_tokens // SHARD_TOKENS
+        counted = materialize(count_pairs(said_pairs(blocks, shards)), "counted-pairs", compression="zstd")
+        counts = vocabulary.select("word", "n", F.lit(0).alias("sent"), F.lit(0).alias("followers")) \
+            .unionAll(counted.select(F.explode("words").alias("of")).select("of.word", F.lit(0), "of.sent", "of.followers"))
+        pairs = counted.select(F.explode("pairs").alias("of")).select("of.*")
+        words, seats, unknown, discount = fit(pairs, sweeps, burn_in, counts)
+        answers = materialize(answer_blocks(counted, seats, shards, len(unknown)), "seated-pairs")
+        remove_materialized(counted)
     of_words = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word")).join(words, "word") \
-        .select("of_block", "place", "n", F.lit(None).cast("double").alias("seated"), "followers", "chances")
-    of_pairs = said_pairs(blocks).drop("uses").join(seats, ["before", "word"]) \
-        .select(F.col("block").alias("of_block"), F.col("pair").alias("place"), F.lit(None).cast("long").alias("n"),
-                (F.col("n") - discount * F.col("tables")).alias("seated"), F.lit(None).alias("followers"), F.lit(None).alias("chances"))
+        .select("of_block", "place", "n", "followers", "chances", *[F.lit(None).cast(t).alias(c) for c, t in (("shard", "int"), ("seated", "binary"), ("kept", "binary"))])
+    of_pairs = answers.select("of_block", *[F.lit(None).alias(c) for c in ("place", "n", "followers", "chances")], "shard", F.col("n").alias("seated"), "kept")
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
-        ids, train, sizes, codes, hashes = (texts[c].combine_chunks().flatten() for c in ("id", "train", "sizes", "codes", "words"))
-        sizes, codes, size = sizes.to_numpy(), codes.to_numpy(), len(hashes)
-        distinct, place = block_pairs(codes, size)
+        ids, train, sizes, numbers = (texts[c].combine_chunks().flatten() for c in ("id", "train", "sizes", "words"))
+        sizes, codes, size = sizes.to_numpy(), unpacked(texts["codes"])[0], len(numbers)
+        distinct, place, sent, _ = block_pairs(codes, numbers.to_numpy(), shards)
         is_word = pc.is_valid(found["n"])
-        known, met = found.filter(is_word), found.filter(pc.invert(is_word))
+        known, met = found.filter(is_word), found.filter(pc.invert(is_word)).sort_by("shard")
         at, n = known["place"].to_numpy(), np.zeros(size, np.int64)
         n[at] = known["n"].to_numpy()
         followers, chances = np.zeros((size, len(unknown))), np.tile(unknown, (size, 1))
         followers[at] = pc.list_flatten(known["followers"]).to_numpy().reshape(len(at), len(unknown))
         chances[at] = pc.list_flatten(known["chances"]).to_numpy().reshape(len(at), len(unknown))
         seated = np.zeros(len(distinct))
-        seated[met["place"].to_numpy()] = met["seated"].to_numpy()
+        if len(sent):
+            seated[sent] = np.concatenate(unpacked(met["seated"])) - discount / len(unknown) * np.concatenate(unpacked(met["kept"]))
         before, word = distinct // size, distinct % size
         # A context has as many customers as its word has uses: each is followed by a word or an end.
         fresh = sum((STRENGTH + discount * followers[before, s]) * chances[word, s] for s in range(len(unknown))) / len(unknown)

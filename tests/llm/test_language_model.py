@@ -5,10 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dugout.llm import pitman_yor
+from dugout.llm.words import word_hashes
+from dugout.session import materialize
 
 SCHEMA = "doc_id long, text string, train boolean"
 
@@ -47,6 +50,29 @@ def test_new_texts_fit_better_than_by_single_words(scored):
     assert len(new) == 40 and sum(r["score"] for r in new) > 0.8 * sum(r["base_score"] for r in new)
 
 
+def test_pairs_dealt_to_several_shards_are_counted_whole(spark, scored, monkeypatch):
+    rows, whole = scored
+    hashed_blocks = materialize(pitman_yor.word_blocks(spark.createDataFrame(rows, SCHEMA)), "test-blocks")
+    words = materialize(pitman_yor.number_words(hashed_blocks), "test-words")
+    blocks = materialize(pitman_yor.number_blocks(hashed_blocks, words), "test-numbered")
+    counted = materialize(pitman_yor.count_pairs(pitman_yor.said_pairs(blocks, 7)), "test-pairs")
+    assert counted.select("shard").distinct().count() == 7
+    hashes = {r["word"]: r["hash"] for r in words.collect()}
+    assert sorted(hashes) == list(range(len(hashes)))
+    hashed = lambda word: int(word_hashes(pa.array([word])).view(np.int64)[0])
+    tokens = [(text or "").lower().split() + ["\n"] for _, text, train in rows if train]
+    want = Counter((hashed(a), hashed(b)) for words in tokens for a, b in zip(["\n", *words], words))
+    got = counted.select(F.explode("pairs").alias("p")).select("p.*").collect()
+    assert {(hashes[r["before"]], hashes[r["word"]]): r["n"] for r in got} == {pair: n for pair, n in want.items() if n > 1}
+    sent = counted.select(F.explode("words").alias("w")).groupBy("w.word").agg(F.sum("w.sent"), F.sum("w.followers")).collect()
+    last, first = Counter(b for _, b in want), Counter(a for a, _ in want)
+    assert {hashes[r[0]]: (r[1], r[2]) for r in sent} == {h: (last[h], first[h]) for h in hashes.values()}
+    # Seating is drawn by chance: it moves pairs that were often said by little, and others by some percent.
+    monkeypatch.setattr(pitman_yor, "SHARD_TOKENS", 1000)
+    dealt = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(abs(dealt[i] / score - 1) < 0.01 for i, score in ((r["doc_id"], r["score"]) for r in whole) if i is not None and i < 200)
+
+
 def test_probabilities_after_a_word_add_up_to_one(spark):
     train = [(i, "a b a c b a d a b", True) for i in range(30)] + [(99, "c d b e", True)]
     tests = [(100 + i, f"a {w}", False) for i, w in enumerate(["a", "b", "c", "d", "e", "unknown"])] + [(200, "a", False)]

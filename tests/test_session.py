@@ -1,9 +1,12 @@
 import os
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from dugout.session import ensure_checkpoint_dir, materialize, remove_materialized, scratch_root
+from dugout.session import brief_shuffles, ensure_checkpoint_dir, materialize, remove_materialized, scratch_root
 
 
 def test_materialize_round_trip_and_cleanup(spark):
@@ -31,3 +34,19 @@ def test_cluster_without_a_warehouse_folder_uses_the_checkpoint_folder():
     assert scratch_root(session) == "file:///shared/checkpoints/1"
     session.conf["spark.sql.warehouse.dir"] = "hdfs://host/warehouse/"
     assert scratch_root(session) == "hdfs://host/warehouse"
+
+
+def test_shuffle_files_go_when_a_query_ends(spark):
+    def shuffled() -> set[Path]:
+        manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {p for folder in manager.localDirs() for p in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    with brief_shuffles(spark):
+        counts = materialize(spark.range(1000).groupBy(F.col("id") % 10).count(), "brief")
+    deadline = time.time() + 20  # files are removed in the background
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counts.count() == 10
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
