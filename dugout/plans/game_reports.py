@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dugout.plans.pitch_reports import HIT_EVENTS, cleaned_pitches, game_finals
+from dugout.operators.pitches import clean_pitches
+from dugout.plans.pitch_reports import HIT_EVENTS, cleaned_pitches, game_finals, landed_pitches
 from dugout.plans.pitch_sql import CLEANED_PITCHES_CTE, GAME_FINALS_CTE
 
 # Plate appearances per game of the club that a player needs to qualify.
@@ -112,7 +113,9 @@ SELECT * FROM counted WHERE missing_at_bats + missing_pitches + missing_outcomes
 
 def player_club_stints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unbroken runs of a player's pitches for one club, as batter and as pitcher, numbered in order of time."""
-    used = cleaned_pitches(spark, base_dir, by_game=True).where("inning_topbot in ('Top', 'Bot')")
+    # Pitches of a game compress so well that Spark would merge tasks until each sorts millions; a given number is kept.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    used = clean_pitches(landed_pitches(spark, base_dir).repartition(tasks, "game_pk")).where("inning_topbot in ('Top', 'Bot')")
     rows = used.select(*_both_roles("game_date", "game_pk", "at_bat_number", "pitch_number"))
 
     def runs(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -123,7 +126,7 @@ def player_club_stints(spark: SparkSession, base_dir: str) -> DataFrame:
     game = ["role", "player_id", "game_date", "game_pk"]
     within = runs(rows, game, ["at_bat_number", "pitch_number"]).groupBy(*game, "stint", "team").agg(F.count("*").alias("pitches")) \
         .withColumnRenamed("stint", "part")
-    return runs(within, ["role", "player_id"], ["game_date", "game_pk", "part"]).groupBy("role", "player_id", "stint", "team").agg(
+    return runs(within.repartition(tasks, "role", "player_id"), ["role", "player_id"], ["game_date", "game_pk", "part"]).groupBy("role", "player_id", "stint", "team").agg(
         F.min("game_date").alias("first_date"), F.max("game_date").alias("last_date"),
         F.count_distinct("game_pk").alias("games"), F.sum("pitches").alias("pitches"))
 

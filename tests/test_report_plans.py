@@ -2,7 +2,7 @@
 
 import pytest
 
-from dugout.plans import pitch_reports
+from dugout.plans import game_reports, pitch_reports
 
 
 @pytest.fixture
@@ -29,3 +29,8 @@ def test_repeated_pitches_are_removed_game_by_game(plan):
 
 def test_workload_counts_nothing_distinct_over_a_season(plan):
     assert "Expand" not in plan(pitch_reports.pitcher_season_workload)
+
+
+def test_stints_keep_their_number_of_tasks(plan):
+    found = plan(game_reports.player_club_stints)
+    assert found.count("Exchange hashpartitioning") == found.count("REPARTITION_BY_NUM") == 2
