@@ -11,7 +11,8 @@ predictive probabilities of several samples, after some that are thrown away.
 
 On Spark, texts become blocks of word numbers, and word pairs are summed within a block
 before they are shuffled. Each block sends its pairs to shards as compressed arrays and gets
-arrays in the same order back, so the many pairs never become rows. A pair said once has one
+arrays in the same order back, so the many pairs never become rows. Blocks look up what
+is known of their words in the same way. A pair said once has one
 table whatever happens, so only pairs said more often take part in sampling; tables of words
 and pairs meet by joins, and Spark's driver sees sums over the whole vocabulary alone. Words
 are told apart by 64-bit hashes: among a billion distinct words, two would be taken for one
@@ -77,22 +78,46 @@ def draw_tables(rng: np.random.Generator, ways: np.ndarray, customers: np.ndarra
     return tables
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers below 2**32, compressed with their low bytes first, then the next ones, and so on."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+def packed(numbers: np.ndarray, kind: str = "<u4") -> bytes:
+    """Numbers (whole ones below 2**32, or of another ``kind``), compressed with their low bytes first, then the next ones, and so on."""
+    planes = np.ascontiguousarray(numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T)
     return len(numbers).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def unpacked(parts: pa.ChunkedArray) -> list[np.ndarray]:
+def unpacked(parts: pa.ChunkedArray, kind: str = "<u4") -> list[np.ndarray]:
     """The numbers of each packed value."""
+    width = np.dtype(kind).itemsize
+
     def numbers(part: bytes) -> np.ndarray:
         size = int.from_bytes(part[:4], "little")
-        planes = np.frombuffer(pa.decompress(part[4:], size * 4, "zstd", asbytes=True), np.uint8)
-        return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel().astype(np.int64)
+        planes = np.frombuffer(pa.decompress(part[4:], size * width, "zstd", asbytes=True), np.uint8)
+        return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel().astype(np.int64 if kind == "<u4" else kind)
 
     return [numbers(part) for part in parts.to_pylist()]
 
 
+def distinct_places(keys: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys``, from 0 to below ``bound``, in order, and each key's place among them."""
+    bits = len(keys).bit_length()
+    if not len(keys) or bound << bits > 1 << 63:
+        return np.unique(keys, return_inverse=True)
+    # Sorting numbers that hold both key and position is several times faster than sorting positions by key.
+    both = np.sort(keys << bits | np.arange(len(keys)))
+    key, position = both >> bits, both & (1 << bits) - 1
+    new = np.r_[True, key[1:] != key[:-1]]
+    place = np.empty(len(keys), np.int64)
+    place[position] = np.cumsum(new) - 1
+    return key[new], place
+
+
+def by_shard(shard: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order in which things go to their shards, the shards that get any, and where the things of each begin."""
+    order = np.argsort(shard.astype(np.uint16) if shards < 1 << 16 else shard, kind="stable")
+    shard = shard[order]
+    starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]][:len(shard)])
+    return order, shard[starts], starts
+
+
 BLOCK = "block long, id array<long>, train array<boolean>, sizes array<int>, codes binary, "
 
 
@@ -134,32 +159,73 @@ def number_words(blocks: DataFrame) -> DataFrame:
     return counted.join(F.broadcast(starts), "task").select("hash", "n", (F.col("row") + F.col("start")).alias("word"))
 
 
-def number_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def look_up(blocks: DataFrame, column: str, known: DataFrame, shards: int) -> DataFrame:
+    """What ``known`` (key, and as many ``values`` for each) says of the numbers in a column of the blocks.
+
+    Blocks send their numbers to shards as arrays. The answers, one row for each block and shard, are read by ``looked_up``.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                keys = batch[column].slice(i, 1).flatten().to_numpy()
+                order, to, starts = by_shard(keys % shards, shards)
+                yield pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), pa.array(np.full(len(to), batch["block"][i].as_py())),
+                                                  pa.array([x.tobytes() for x in np.split(keys[order], starts[1:])], pa.binary())], names=["shard", "block", "keys"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["key"].to_numpy())
+        keys = known["key"].to_numpy()[order]
+        values = pc.list_flatten(known["values"]).to_numpy().reshape(len(keys), -1 if len(keys) else 1)[order]
+        found = []
+        for part in asked["keys"].to_pylist():
+            part = np.frombuffer(part, np.int64)
+            at = np.searchsorted(keys, part)
+            is_known = at < len(keys)
+            is_known[is_known] = keys[at[is_known]] == part[is_known]
+            found.append([packed(is_known), packed(values[at[is_known]].T.ravel(), "<f8")])
+        return pa.table({"of_block": asked["block"], "shard": asked["shard"], "is_known": pa.array([x[0] for x in found], pa.binary()),
+                         "values": pa.array([x[1] for x in found], pa.binary())})
+
+    return blocks.select("block", column).mapInArrow(ask, "shard int, block long, keys binary").groupBy("shard") \
+        .cogroup(known.select(F.pmod("key", F.lit(shards)).cast("int").alias("of_shard"), "key", "values").groupBy("of_shard")) \
+        .applyInArrow(answer, "of_block long, shard int, is_known binary, values binary")
+
+
+def looked_up(keys: np.ndarray, answers: pa.Table, shards: int, missing: list[float]) -> np.ndarray:
+    """The values found for each of a block's numbers, a column each; ``missing`` for those that aren't known."""
+    answers, values = answers.sort_by("shard"), np.tile(np.array(missing, np.float64)[:, None], len(keys))
+    at = by_shard(keys % shards, shards)[0][np.concatenate(unpacked(answers["is_known"])) > 0]
+    if len(at):
+        values[:, at] = np.concatenate([x.reshape(len(missing), -1) for x in unpacked(answers["values"], "<f8")], axis=1)
+    return values
+
+
+def number_blocks(blocks: DataFrame, vocabulary: DataFrame, shards: int = 1) -> DataFrame:
     """The blocks with the ``words`` numbered as in the vocabulary instead of hashes; -1 are words that no training text has."""
-    places = blocks.select(F.col("block").alias("of_block"), F.posexplode("hashes").alias("place", "hash")) \
-        .join(vocabulary, "hash").select("of_block", "place", "word")
 
     def number(texts: pa.Table, found: pa.Table) -> pa.Table:
-        words = np.full(len(texts["hashes"][0]), -1)
-        words[found["place"].to_numpy()] = found["word"].to_numpy()
-        return texts.drop_columns(["hashes"]).append_column("words", pa.array([words]))
+        words = looked_up(texts["hashes"].combine_chunks().flatten().to_numpy(), found, shards, [-1])[0]
+        return texts.drop_columns(["hashes"]).append_column("words", pa.array([words.astype(np.int64)]))
 
-    return blocks.drop("uses").groupBy("block").cogroup(places.groupBy("of_block")).applyInArrow(number, BLOCK + "words array<long>")
+    numbers = vocabulary.select(F.col("hash").alias("key"), F.array(F.col("word").cast("double")).alias("values"))
+    return blocks.drop("uses").groupBy("block").cogroup(look_up(blocks, "hashes", numbers, shards).groupBy("of_block")) \
+        .applyInArrow(number, BLOCK + "words array<long>")
 
 
-def block_pairs(codes: np.ndarray, words: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def block_pairs(codes: np.ndarray, words: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of a word and the one before it, as before * len(words) + word, and each token's place among them.
 
-    Also the places of pairs that training texts may have, in the order in which they go to shards, and their shards.
+    Also the places of pairs that training texts may have, in the order in which they go to shards, those shards, and where
+    the pairs of each begin.
     Every text ends with the end token, so that is what stands before the next one's first word.
     """
     before = np.r_[len(words) - 1, codes[:-1]].astype(np.int64)
-    distinct, place = np.unique(before * len(words) + codes, return_inverse=True)
+    distinct, place = distinct_places(before * len(words) + codes, len(words) ** 2)
     before, word = words[distinct // len(words)], words[distinct % len(words)]
     sent = np.flatnonzero((before >= 0) & (word >= 0))
-    shard = (before[sent] * SPREAD + word[sent]) % shards
-    order = np.argsort(shard.astype(np.uint16) if shards < 1 << 16 else shard, kind="stable")
-    return distinct, place, sent[order], shard[order]
+    order, to, starts = by_shard((before[sent] * SPREAD + word[sent]) % shards, shards)
+    return distinct, place, sent[order], to, starts
 
 
 def said_pairs(blocks: DataFrame, shards: int) -> DataFrame:
@@ -169,12 +235,11 @@ def said_pairs(blocks: DataFrame, shards: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 train, sizes, words = (batch[c].slice(i, 1).flatten().to_numpy(zero_copy_only=False) for c in ("train", "sizes", "words"))
-                distinct, place, sent, shard = block_pairs(unpacked(batch["codes"].slice(i, 1))[0], words, shards)
+                distinct, place, sent, to, starts = block_pairs(unpacked(batch["codes"].slice(i, 1))[0], words, shards)
                 uses = np.bincount(place[np.repeat(train, sizes)], minlength=len(distinct))[sent]
-                starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]][:len(shard)])
                 columns = [[packed(x) for x in np.split(column, starts[1:])] if len(starts) else []
                            for column in (words[distinct[sent] // len(words)], words[distinct[sent] % len(words)], uses)]
-                yield pa.RecordBatch.from_arrays([pa.array(shard[starts], pa.int32()), pa.array(np.full(len(starts), batch["block"][i].as_py())),
+                yield pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), pa.array(np.full(len(to), batch["block"][i].as_py())),
                                                   *[pa.array(x, pa.binary()) for x in columns]], names=["shard", "block", "before", "word", "uses"])
 
     return blocks.select("block", "train", "sizes", "codes", "words").mapInArrow(pairs, "shard int, block long, before binary, word binary, uses binary")
@@ -306,9 +371,10 @@ def fit(pairs: DataFrame, sweeps: int, burn_in: int, counts: DataFrame | None =
         before, seated = (words, seated), materialize(seat_contexts(shared, words, discount, sweep), "context-restaurants")
         more = seated.where("tables > 1").select("word", (F.col("tables") - 1).alias("sent"), F.lit(0).alias("followers")) \
             .unionAll(seated.where("tables > 1").select("before", F.lit(0), F.col("tables") - 1))
-        totals = counts.unionByName(more.withColumn("n", F.lit(0))).groupBy("word") \
-            .agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "sent", "followers")])
+        totals = materialize(counts.unionByName(more.withColumn("n", F.lit(0))).groupBy("word")
+                             .agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "sent", "followers")]), "word-totals")
         words, rest, parent_tables = seat_parent(totals, parent_tables, sweep)
+        remove_materialized(totals)
         shared = seated.withColumn("kept", F.col("kept") + (F.col("tables") if sweep > burn_in else 0)).drop("tables")
         if sweep > burn_in:
             unknown.append(rest)
@@ -334,11 +400,12 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = 3, burn_in:
     with brief_shuffles(spark):
         hashed = materialize(word_blocks(docs), "word-blocks", compression="zstd")
         vocabulary = materialize(number_words(hashed), "word-numbers")
-        blocks = materialize(number_blocks(hashed, vocabulary), "numbered-blocks", compression="zstd")
+        n_tokens = hashed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size))).first()[0] or 0
+        shards = 1 + n_tokens // SHARD_TOKENS
+        word_shards = 1 + shards // 4
+        blocks = materialize(number_blocks(hashed, vocabulary, word_shards), "numbered-blocks", compression="zstd")
         remove_materialized(hashed)
         n_train, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        n_tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size))).first()[0] or 0
-        shards = 1 + n_tokens // SHARD_TOKENS
         counted = materialize(count_pairs(said_pairs(blocks, shards)), "counted-pairs", compression="zstd")
         counts = vocabulary.select("word", "n", F.lit(0).alias("sent"), F.lit(0).alias("followers")) \
             .unionAll(counted.select(F.explode("words").alias("of")).select("of.word", F.lit(0), "of.sent", "of.followers"))
@@ -346,27 +413,24 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = 3, burn_in:
         words, seats, unknown, discount = fit(pairs, sweeps, burn_in, counts)
         answers = materialize(answer_blocks(counted, seats, shards, len(unknown)), "seated-pairs")
         remove_materialized(counted)
-    of_words = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word")).join(words, "word") \
-        .select("of_block", "place", "n", "followers", "chances", *[F.lit(None).cast(t).alias(c) for c, t in (("shard", "int"), ("seated", "binary"), ("kept", "binary"))])
-    of_pairs = answers.select("of_block", *[F.lit(None).alias(c) for c in ("place", "n", "followers", "chances")], "shard", F.col("n").alias("seated"), "kept")
+    known = words.select(F.col("word").alias("key"), F.concat(F.array(F.col("n").cast("double")), "followers", "chances").alias("values"))
+    of_words = look_up(blocks, "words", known, word_shards).withColumns({c: F.lit(None).cast("binary") for c in ("seated", "kept")})
+    of_pairs = answers.select("of_block", "shard", *[F.lit(None).cast("binary").alias(c) for c in ("is_known", "values")], F.col("n").alias("seated"), "kept")
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         ids, train, sizes, numbers = (texts[c].combine_chunks().flatten() for c in ("id", "train", "sizes", "words"))
-        sizes, codes, size = sizes.to_numpy(), unpacked(texts["codes"])[0], len(numbers)
-        distinct, place, sent, _ = block_pairs(codes, numbers.to_numpy(), shards)
-        is_word = pc.is_valid(found["n"])
-        known, met = found.filter(is_word), found.filter(pc.invert(is_word)).sort_by("shard")
-        at, n = known["place"].to_numpy(), np.zeros(size, np.int64)
-        n[at] = known["n"].to_numpy()
-        followers, chances = np.zeros((size, len(unknown))), np.tile(unknown, (size, 1))
-        followers[at] = pc.list_flatten(known["followers"]).to_numpy().reshape(len(at), len(unknown))
-        chances[at] = pc.list_flatten(known["chances"]).to_numpy().reshape(len(at), len(unknown))
+        sizes, numbers, codes, size = sizes.to_numpy(), numbers.to_numpy(), unpacked(texts["codes"])[0], len(numbers)
+        distinct, place, sent, *_ = block_pairs(codes, numbers, shards)
+        of_word = pc.is_valid(found["is_known"])
+        met = found.filter(pc.invert(of_word)).sort_by("shard")
+        n, *values = looked_up(numbers, found.filter(of_word), word_shards, [0, *[0] * len(unknown), *unknown])
+        followers, chances = values[:len(unknown)], values[len(unknown):]
         seated = np.zeros(len(distinct))
         if len(sent):
             seated[sent] = np.concatenate(unpacked(met["seated"])) - discount / len(unknown) * np.concatenate(unpacked(met["kept"]))
         before, word = distinct // size, distinct % size
         # A context has as many customers as its word has uses: each is followed by a word or an end.
-        fresh = sum((STRENGTH + discount * followers[before, s]) * chances[word, s] for s in range(len(unknown))) / len(unknown)
+        fresh = sum((STRENGTH + discount * followers[s][before]) * chances[s][word] for s in range(len(unknown))) / len(unknown)
         score = np.log10((seated + fresh) / (n[before] + STRENGTH))
         starts = np.r_[0, np.cumsum(sizes)[:-1]]
         base = np.log10((n + 1) / (n_train + n_words + 1))

@@ -96,3 +96,25 @@ def test_no_texts_and_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b", False), (2, None, False)], SCHEMA)
     assert pitman_yor.score_texts(spark, docs.limit(0)).count() == 0
     assert {r["doc_id"]: (r["n_known"], r["train_tokens"], round(r["score"], 6)) for r in pitman_yor.score_texts(spark, docs).collect()} == {1: (0, 0, 0.0), 2: (0, 0, 0.0)}
+
+
+def test_words_of_blocks_are_looked_up_as_arrays(spark):
+    docs = spark.createDataFrame([(1, "a b c a", True), (2, "b d", True), (3, "e a", False)], SCHEMA)
+    hashed = materialize(pitman_yor.word_blocks(docs), "test-blocks")
+    vocabulary = materialize(pitman_yor.number_words(hashed), "test-words")
+    numbered = pitman_yor.number_blocks(hashed, vocabulary)
+    # A row for every word of every block would have to be sorted and sent twice.
+    assert "Generate" not in numbered._jdf.queryExecution().toString()
+    number = {r["hash"]: r["word"] for r in vocabulary.collect()}
+    want = {r["block"]: [number.get(h, -1) for h in r["hashes"]] for r in hashed.collect()}
+    assert -1 in sum(want.values(), []) and len(number) == 5
+    for blocks in (numbered, pitman_yor.number_blocks(hashed, vocabulary, 3)):
+        assert {r["block"]: r["words"] for r in blocks.collect()} == want
+
+
+def test_distinct_places_for_small_and_large_keys():
+    keys = np.random.default_rng(1).integers(0, 50, 400)
+    for scale, bound in ((1, 50), (1 << 56, 50 << 56)):
+        distinct, place = pitman_yor.distinct_places(keys * scale, bound)
+        assert distinct.tolist() == sorted(set((keys * scale).tolist())) and (distinct[place] == keys * scale).all()
+    assert [len(x) for x in pitman_yor.distinct_places(keys[:0], 50)] == [0, 0]
